@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.keyed import read_keyed
 from quarry.plans import lakehouse, trip_reports
-from quarry.schemas import GOLD_KEYS, GOLD_MEASURES
+from quarry.schemas import GOLD_KEYS, GOLD_MEASURES, SILVER_COLUMNS, TRIP_SCHEMA
 from quarry.session import Workspace, resolve
 from quarry.sinks.tables import publish_view, replace_partitions, replace_table
 from quarry.sources.tables import read_table, read_trips, table_path
+from quarry.streaming.runner import stream_files
+from quarry.streaming.trips import append_silver, maintain_gold
 
 TRIPS = "trip_records"
 Y, M = lakehouse.DEFAULT_YEAR, lakehouse.DEFAULT_MONTH
@@ -159,3 +162,31 @@ def read_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRIPS)
 
 
+
+
+def _trip_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return stream_files(spark, data_dir, TRIP_SCHEMA, glob=f"{TRIPS}.parquet",
+                        max_files_per_trigger=max_files_per_trigger)
+
+
+def stream_silver(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Read trip files as a stream and append their valid trips to table silver_trips_stream.
+
+    The table is partitioned by file month; the checkpoint lets a restarted run resume
+    without losing or repeating rows.
+    """
+    ws = resolve(spark, data_dir, workspace)
+    path = ws.path("silver_trips_stream")
+    append_silver(_trip_stream(spark, data_dir), path, ws.checkpoint("silver_trips_stream"))
+    silver_schema = lakehouse.silver(_trips(spark, data_dir)).schema
+    return spark.read.schema(silver_schema).parquet(path).select(SILVER_COLUMNS)
+
+
+def stream_gold(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Read trip files as a stream and keep gold totals over all months in a keyed table."""
+    ws = resolve(spark, data_dir, workspace)
+    path = ws.path("gold_trips_stream")
+    maintain_gold(_trip_stream(spark, data_dir), path, ws.checkpoint("gold_trips_stream"))
+    schema = lakehouse.gold_totals(lakehouse.silver(_trips(spark, data_dir))).withColumn(
+        "_batch", F.lit(0)).schema
+    return read_keyed(spark, path, schema).select(*GOLD_KEYS, *GOLD_MEASURES)

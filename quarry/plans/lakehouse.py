@@ -119,6 +119,11 @@ DQ_POSITIVE_FARE_SQL = f"SELECT * FROM ({SILVER_TRIPS_SQL}) WHERE NOT (fare_amou
 DQ_POSITIVE_DISTANCE_SQL = f"SELECT * FROM ({SILVER_TRIPS_SQL}) WHERE NOT (trip_distance > 0)"
 DQ_TIME_ORDER_SQL = f"SELECT * FROM ({SILVER_TRIPS_SQL}) WHERE NOT (tpep_dropoff_datetime >= tpep_pickup_datetime)"
 SILVER_ALL_MONTHS_SQL = f"SELECT * FROM ({SILVER_FROM})"
+GOLD_TRIPS_ALL_MONTHS_SQL = f"""
+SELECT VendorID, PULocationID, payment_type, count(*) AS trip_count, avg(trip_distance) AS avg_trip_distance,
+       sum(fare_amount) AS total_fare, sum(tip_amount) AS total_tip
+FROM ({SILVER_FROM}) GROUP BY ALL
+"""
 TRIPS_REJECTS_SQL = """
 SELECT *, CASE WHEN trip_distance > 0 THEN 'fare_not_positive' ELSE 'distance_not_positive' END AS reject_reason
 FROM trip_records WHERE NOT coalesce(trip_distance > 0 AND fare_amount > 0, false)
