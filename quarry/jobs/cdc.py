@@ -13,6 +13,7 @@ from quarry.functions.dates import UTC, epoch_millis
 from quarry.operators.keyed import merge_keyed, read_keyed
 from quarry.plans import cdc
 from quarry.session import Workspace, resolve
+from quarry.sinks.tables import append_table
 from quarry.sources.tables import read_table
 from quarry.sources.topics import Topic, read_messages, stream_messages
 from quarry.streaming import cdc as cdc_streams
@@ -109,3 +110,24 @@ def stream_current_state(spark: SparkSession, data_dir: str, workspace: Workspac
     if state is None:
         state = spark.createDataFrame([], STATE_SCHEMA)
     return cdc.live_rows(state)
+
+
+def change_log_from_snapshots(spark: SparkSession, data_dir: str, old_snapshot: int = 1, new_snapshot: int = 2,
+                              allow_list: Sequence[str] = cdc.DEFAULT_ALLOW_LIST,
+                              workspace: Workspace | None = None) -> DataFrame:
+    """The change pipeline from table snapshots to the raw change log.
+
+    The old snapshot becomes read events stamped with its moment, and the difference to
+    the new snapshot becomes insert, update and delete events stamped with the new
+    moment. Both are serialised as JSON change messages, routed by the allow list, and
+    appended unparsed to table ``student_change_log`` (topic, key, raw). Returns this
+    run's landed rows.
+    """
+    ws = resolve(spark, data_dir, workspace)
+    old = _snapshot(spark, data_dir, old_snapshot)
+    new = _snapshot(spark, data_dir, new_snapshot)
+    reads = cdc.change_messages(cdc.snapshot_events(old), F.lit(epoch_millis(SNAPSHOT_MOMENTS[old_snapshot])))
+    changes = cdc.change_messages(cdc.snapshot_diff(old, new), F.lit(epoch_millis(SNAPSHOT_MOMENTS[new_snapshot])))
+    landed = cdc.land_change_log(reads.unionByName(changes), allow_list)
+    append_table(landed, ws, "student_change_log")
+    return landed

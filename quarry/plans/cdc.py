@@ -206,3 +206,28 @@ SELECT coalesce(l.id, s.id) AS id, l.id IS NOT NULL AS in_log, s.id IS NOT NULL
 FROM l FULL OUTER JOIN s ON l.id = s.id
 WHERE l.id IS NULL OR s.id IS NULL OR l.name IS DISTINCT FROM s.name
 """
+
+
+def change_messages(events: DataFrame, ts_ms: Column, server: str = SERVER, schema: str = SCHEMA,
+                    table: str = TABLE, db: str = "postgres") -> DataFrame:
+    """Events (id, op, before, after) as change messages of topic server.schema.table.
+
+    ``key`` is the JSON object {"id": n}; ``value`` is the JSON envelope {before, after,
+    source, op, ts_ms} with null images written as JSON null, as a schema-less converter
+    writes them. ``ts_ms`` stamps each event (for example the moment of its snapshot).
+    """
+    source = F.struct(F.lit(server).alias("name"), F.lit(db).alias("db"), F.lit(schema).alias("schema"),
+                      F.lit(table).alias("table"), ts_ms.alias("ts_ms"),
+                      F.when(F.col("op") == "r", "true").otherwise("false").alias("snapshot"))
+    envelope = F.struct("before", "after", source.alias("source"), "op", ts_ms.alias("ts_ms"))
+    return events.select(
+        F.lit(topic_name(server, schema, table)).alias("topic"),
+        F.to_json(F.struct(F.col("id").alias("id"))).alias("key"),
+        F.to_json(envelope, {"ignoreNullFields": "false"}).alias("value"),
+        F.lit(f"{schema}.{table}").alias("qualified_table"))
+
+
+def land_change_log(messages: DataFrame, allow_list: Sequence[str] = DEFAULT_ALLOW_LIST) -> DataFrame:
+    """Keep messages of allow-listed tables and land their values unparsed: topic, key, raw."""
+    return (messages.where(F.col("qualified_table").isin(list(allow_list)) & F.col("value").isNotNull())
+            .select("topic", "key", F.col("value").alias("raw")))

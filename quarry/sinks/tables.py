@@ -64,3 +64,14 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a view: it is re-evaluated each time it is read."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,
+                batch_size: int = 10_000) -> None:
+    """Append ``df`` to a database table over JDBC, one connection per task.
+
+    At-least-once when used from a stream: pair it with a target that deduplicates, or
+    with :func:`quarry.operators.keyed.merge_keyed` on Parquet for idempotent replays.
+    """
+    (df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+     .option("batchsize", batch_size).options(**(properties or {})).save())

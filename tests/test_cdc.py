@@ -118,3 +118,14 @@ def test_matches_sql(spark, request, workspace, job, sql, writes, scale):
     con = duckdb_tables(data_dir, ["student_changes", "student_snapshots"])
     result = job(spark, data_dir, workspace=workspace) if writes else job(spark, data_dir)
     assert_same_rows(_structs(rows_of_spark(result)), _structs(rows_of_duckdb(con, sql)))
+
+
+def test_change_log_replays_to_the_new_snapshot(spark, sf001, workspace):
+    landed = jobs.change_log_from_snapshots(spark, sf001, workspace=workspace)
+    as_messages = landed.select(F.encode("key", "UTF-8").alias("key"), F.encode("raw", "UTF-8").alias("value"),
+                                "topic", F.lit(0).alias("partition"),
+                                F.monotonically_increasing_id().alias("offset"))
+    replayed = cdc.live_rows(cdc.state_rows(cdc.student_events(as_messages)))
+    new = spark.read.parquet(f"{sf001}/student_snapshots.parquet").where("snapshot_id = 2").select("id", "name")
+    assert replayed.exceptAll(new).isEmpty() and new.exceptAll(replayed).isEmpty()
+    assert landed.where(~F.col("topic").eqNullSafe(F.lit(TOPIC))).isEmpty()
