@@ -58,3 +58,15 @@ def utc_date_of_millis(millis: str | Column) -> Column:
     """UTC calendar date of epoch milliseconds, independent of the session time zone."""
     millis = F.col(millis) if isinstance(millis, str) else millis
     return F.date_from_unix_date(F.floor(millis / F.lit(86_400_000)).cast("int"))
+
+
+def utc_wall_to_instant(wall: str | Column) -> Column:
+    """A zone-less timestamp holding UTC wall time as an instant, whatever the session time zone."""
+    wall = F.col(wall) if isinstance(wall, str) else wall
+    return F.to_utc_timestamp(wall.cast("timestamp"), F.current_timezone())
+
+
+def instant_to_utc_wall(instant: str | Column) -> Column:
+    """An instant as zone-less UTC wall time, whatever the session time zone."""
+    instant = F.col(instant) if isinstance(instant, str) else instant
+    return F.from_utc_timestamp(instant, F.current_timezone()).cast("timestamp_ntz")

@@ -175,3 +175,19 @@ def test_matches_sql(spark, request, workspace, job, sql, writes, scale):
     con = duckdb_tables(data_dir, ["user_responses", "user_messages"])
     result = job(spark, data_dir, workspace=workspace) if writes else job(spark, data_dir)
     assert_same_rows(rows_of_spark(result), rows_of_duckdb(con, sql))
+
+
+def test_hourly_windows_do_not_depend_on_session_zone(spark, sf0001, workspace):
+    con = duckdb_tables(sf0001, ["user_messages"])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = rows_of_spark(jobs.hourly_activity(spark, sf0001, workspace=workspace))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert_same_rows(rows, rows_of_duckdb(con, users.USER_MESSAGES_HOURLY_SQL))
+
+
+def test_first_result_null_is_a_missing_field(spark):
+    parsed = users.parse_responses(responses(spark, [(200, '{"results": [null]}')]))
+    assert [r.reason for r in users.rejected_responses(parsed).collect()] == ["missing_field"]
