@@ -65,7 +65,7 @@ def export_rows(bound: DataFrame) -> DataFrame:
 
 def typed_sales(text_rows: DataFrame) -> DataFrame:
     """The 14 sales columns cast to the table types; rows must have passed the number checks."""
-    return text_rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SALES_SCHEMA.fields])
+    return text_rows.select([F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SALES_SCHEMA.fields])
 
 
 def loadable(bound: DataFrame) -> DataFrame:

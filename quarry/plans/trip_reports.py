@@ -19,7 +19,7 @@ def late_trips(trips: DataFrame) -> DataFrame:
     """Rows whose pick-up month differs from their file month, counted per combination."""
     pickup_year = F.year("tpep_pickup_datetime")
     pickup_month = F.month("tpep_pickup_datetime")
-    return (trips.where((pickup_year != F.col("year")) | (pickup_month != F.col("month").cast("int")))
+    return (trips.where((pickup_year != F.col("year")) | (pickup_month != F.col("month").try_cast("int")))
             .groupBy(F.col("year").alias("file_year"), F.col("month").alias("file_month"),
                      pickup_year.alias("pickup_year"), pickup_month.alias("pickup_month"))
             .agg(F.count(F.lit(1)).alias("rows")))

@@ -154,3 +154,34 @@ def test_top_pickups_match_sql(spark, odd):
     con = duckdb_tables(odd, ["trip_records"])
     assert_same_rows(rows_of_spark(jobs.top_pickup_locations(spark, odd)),
                      rows_of_duckdb(con, trip_reports.TOP_PICKUP_LOCATIONS_SQL), ordered=True)
+
+
+def test_trip_streams_resume_without_loss_or_repeats(spark, sf0001, table_dir, workspace):
+    from quarry.operators.keyed import read_keyed
+    from quarry.schemas import TRIP_SCHEMA
+    from quarry.streaming import trips as streams
+    from quarry.streaming.runner import stream_files
+
+    raw = jobs.read_raw_trips(spark, sf0001)
+    months = sorted({(r.year, r.month) for r in raw.select("year", "month").distinct().collect()})
+    folder = f"{table_dir}/arriving"
+    silver_path, gold_path = workspace.path("silver"), workspace.path("gold")
+
+    def run():
+        stream = stream_files(spark, f"{folder}/*", TRIP_SCHEMA, max_files_per_trigger=1)
+        streams.append_silver(stream, silver_path, workspace.checkpoint("silver"))
+        stream = stream_files(spark, f"{folder}/*", TRIP_SCHEMA, max_files_per_trigger=2)
+        streams.maintain_gold(stream, gold_path, workspace.checkpoint("gold"))
+
+    for i, (year, month) in enumerate(months):
+        raw.where((F.col("year") == year) & (F.col("month") == month)).coalesce(1).write.parquet(f"{folder}/f{i:02d}")
+        if i % 6 == 5:
+            run()
+    run()
+    run()
+    silver = spark.read.parquet(silver_path).select(lakehouse.silver(raw).columns)
+    expected = lakehouse.silver(raw)
+    assert silver.exceptAll(expected).isEmpty() and expected.exceptAll(silver).isEmpty()
+    gold_schema = lakehouse.gold_totals(expected).withColumn("_batch", F.lit(0)).schema
+    gold = read_keyed(spark, gold_path, gold_schema).drop("_batch")
+    assert_same_rows(rows_of_spark(gold), rows_of_spark(lakehouse.gold_totals(expected)))
