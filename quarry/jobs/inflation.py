@@ -92,6 +92,10 @@ def latest_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return inf.latest_by_country(stg_inflation(spark, data_dir))
 
 
+def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inf.year_over_year(stg_inflation(spark, data_dir))
+
+
 def region_year_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return inf.region_year_avg(stg_inflation(spark, data_dir))
 

@@ -149,6 +149,10 @@ def top_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_reports.top_pickup_locations(_silver_all(spark, data_dir))
 
 
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_reports.payment_mix(_silver_all(spark, data_dir))
+
+
 def fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_reports.fare_quantiles(_silver_all(spark, data_dir))
 

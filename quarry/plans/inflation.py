@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import quality
@@ -118,6 +118,23 @@ def countries_without_data(observations: DataFrame) -> DataFrame:
             .where(F.col("_with_data") == 0).select("country_code", "source_rows"))
 
 
+def year_over_year(stg_facts: DataFrame) -> DataFrame:
+    """Per (country, indicator, year with data): the rate, the previous year with data and its rate, the change.
+
+    A year's rate is the largest of its rows (reloaded repeats carry equal rates). The
+    window partitions by (country, indicator), whose size is bounded by the number of
+    years, after one pre-aggregation to a row per year.
+    """
+    yearly = stg_facts.groupBy("country_code", "indicator_code", "year").agg(
+        F.max("inflation_rate").alias("inflation_rate"))
+    series = Window.partitionBy("country_code", "indicator_code").orderBy("year")
+    return yearly.select(
+        "country_code", "indicator_code", "year", "inflation_rate",
+        F.lag("year").over(series).alias("previous_year"),
+        F.lag("inflation_rate").over(series).alias("previous_rate"),
+    ).withColumn("change", F.col("inflation_rate") - F.col("previous_rate"))
+
+
 # DuckDB statements over the view ``inflation_observations``, for tests.
 STG_COUNTRIES_SQL = "SELECT DISTINCT country_code, country_name FROM inflation_observations"
 STG_INFLATION_SQL = ("SELECT country_code, region, sub_region, intermediate_region, indicator_code, indicator_name, "
@@ -156,3 +173,10 @@ COUNTRIES_WITHOUT_DATA_SQL = """
 SELECT country_code, count(*) AS source_rows FROM inflation_observations GROUP BY country_code
 HAVING count(*) FILTER (WHERE inflation_rate <> 0) = 0
 """
+INFLATION_YOY_CHANGE_SQL = f"""
+SELECT country_code, indicator_code, year, inflation_rate,
+       lag(year) OVER w AS previous_year, lag(inflation_rate) OVER w AS previous_rate,
+       inflation_rate - lag(inflation_rate) OVER w AS change
+FROM (SELECT country_code, indicator_code, year, max(inflation_rate) AS inflation_rate FROM ({STG_INFLATION_SQL}) GROUP BY ALL)
+WINDOW w AS (PARTITION BY country_code, indicator_code ORDER BY year)
+"""

@@ -111,6 +111,21 @@ def destinations_approx(silver_trips: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct("DOLocationID", rsd).alias("approx_destinations"))
 
 
+def payment_mix(silver_trips: DataFrame) -> DataFrame:
+    """Per file month and payment type: trips, fares, and their shares of the month.
+
+    Trips are aggregated first; the window then partitions by month over a handful of
+    aggregated rows per month, so no month's trips ever meet in one task.
+    """
+    per_type = silver_trips.groupBy("year", "month", "payment_type").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("total_fare"))
+    month = Window.partitionBy("year", "month")
+    return per_type.select(
+        "year", "month", "payment_type", "trips", "total_fare",
+        (F.col("trips") / F.sum("trips").over(month)).alias("trip_share"),
+        (F.col("total_fare") / F.sum("total_fare").over(month)).alias("fare_share"))
+
+
 # DuckDB statements over the view ``trip_records``, for tests.
 _SILVER = """(SELECT *, round(epoch(tpep_dropoff_datetime - tpep_pickup_datetime) / 60.0, 2) AS trip_duration_minutes,
   CASE WHEN fare_amount > 50 THEN 'High' WHEN fare_amount > 20 THEN 'Medium' ELSE 'Low' END AS fare_category,
@@ -152,3 +167,9 @@ SELECT CAST(row_number() OVER (ORDER BY trips DESC, PULocationID) AS INTEGER) AS
 FROM (SELECT PULocationID, count(*) AS trips, sum(fare_amount) AS total_fare FROM {_SILVER} GROUP BY ALL)
 ORDER BY trips DESC, PULocationID LIMIT 10
 """
+TRIPS_PAYMENT_MIX_SQL = f"""
+SELECT year, month, payment_type, trips, total_fare,
+       trips / sum(trips) OVER (PARTITION BY year, month) AS trip_share,
+       total_fare / sum(total_fare) OVER (PARTITION BY year, month) AS fare_share
+FROM (SELECT year, month, payment_type, count(*) AS trips, sum(fare_amount) AS total_fare FROM {_SILVER} GROUP BY ALL)
+"""

@@ -97,7 +97,7 @@ CASES = [
     (jobs.stg_countries, inf.STG_COUNTRIES_SQL), (jobs.stg_inflation, inf.STG_INFLATION_SQL),
     (jobs.model_tests, inf.INFLATION_TESTS_SQL), (jobs.duplicate_codes, inf.DQ_UNIQUE_SQL),
     (jobs.zero_sentinel, inf.DQ_ZERO_SENTINEL_SQL), (jobs.latest_by_country, inf.INFLATION_LATEST_BY_COUNTRY_SQL),
-    (jobs.region_year_avg, inf.INFLATION_REGION_YEAR_AVG_SQL),
+    (jobs.region_year_avg, inf.INFLATION_REGION_YEAR_AVG_SQL), (jobs.year_over_year, inf.INFLATION_YOY_CHANGE_SQL),
     (jobs.countries_without_data, inf.COUNTRIES_WITHOUT_DATA_SQL),
 ]
 

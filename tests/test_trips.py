@@ -136,6 +136,7 @@ CASES = [
     (jobs.column_nulls, trip_reports.DQ_NOT_NULL_SQL, False),
     (jobs.daily_summary, trip_reports.TRIPS_DAILY_SUMMARY_SQL, False),
     (jobs.fare_category_counts, trip_reports.FARE_CATEGORY_COUNTS_SQL, False),
+    (jobs.payment_mix, trip_reports.TRIPS_PAYMENT_MIX_SQL, False),
     (jobs.stream_silver, lakehouse.SILVER_ALL_MONTHS_SQL, True),
     (jobs.stream_gold, lakehouse.GOLD_TRIPS_ALL_MONTHS_SQL, True),
 ]
