@@ -69,21 +69,33 @@ def month_build(spark: SparkSession, data_dir: str, year: int = Y, month: str =
     return gold
 
 
-def _failing(test: str):
-    def job(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
-            workspace: Workspace | None = None) -> DataFrame:
-        return lakehouse.failing_trips(build_silver(spark, data_dir, year, month, workspace), test)
-    return job
+def _failing(spark: SparkSession, data_dir: str, year: int, month: str, workspace: Workspace | None,
+             test: str) -> DataFrame:
+    return lakehouse.failing_trips(build_silver(spark, data_dir, year, month, workspace), test)
 
 
-positive_fare_failures = _failing("search_0_fare_amount")
-positive_fare_failures.__doc__ = "Silver trips of the month whose fare is not positive."
-positive_distance_failures = _failing("search_0_trip_distance")
-positive_distance_failures.__doc__ = "Silver trips of the month whose distance is not positive."
-passenger_count_failures = _failing("search_0_passenger_count")
-passenger_count_failures.__doc__ = "The passenger-count test, whose predicate checks trip distance."
-time_order_failures = _failing("search_tpep_dropoff_datetime_diff")
-time_order_failures.__doc__ = "Silver trips of the month whose drop-off precedes the pick-up."
+def positive_fare_failures(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
+                           workspace: Workspace | None = None) -> DataFrame:
+    """Silver trips of the month whose fare is not positive (empty for a correct silver)."""
+    return _failing(spark, data_dir, year, month, workspace, "search_0_fare_amount")
+
+
+def positive_distance_failures(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
+                               workspace: Workspace | None = None) -> DataFrame:
+    """Silver trips of the month whose distance is not positive (empty for a correct silver)."""
+    return _failing(spark, data_dir, year, month, workspace, "search_0_trip_distance")
+
+
+def passenger_count_failures(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
+                             workspace: Workspace | None = None) -> DataFrame:
+    """The passenger-count test, whose predicate has always checked trip distance."""
+    return _failing(spark, data_dir, year, month, workspace, "search_0_passenger_count")
+
+
+def time_order_failures(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
+                        workspace: Workspace | None = None) -> DataFrame:
+    """Silver trips of the month whose drop-off precedes the pick-up (equal times pass)."""
+    return _failing(spark, data_dir, year, month, workspace, "search_tpep_dropoff_datetime_diff")
 
 
 def gold_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,4 +205,7 @@ def stream_gold(spark: SparkSession, data_dir: str, workspace: Workspace | None
     maintain_gold(_trip_stream(spark, data_dir), path, ws.checkpoint("gold_trips_stream"))
     schema = lakehouse.gold_totals(lakehouse.silver(_trips(spark, data_dir))).withColumn(
         "_batch", F.lit(0)).schema
-    return read_keyed(spark, path, schema).select(*GOLD_KEYS, *GOLD_MEASURES)
+    table = read_keyed(spark, path, schema)
+    if table is None:
+        table = spark.createDataFrame([], schema)
+    return table.select(*GOLD_KEYS, *GOLD_MEASURES)
