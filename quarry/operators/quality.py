@@ -73,3 +73,19 @@ def raise_on_failures(report: DataFrame, name_col: str = "test_name",
     if failed:
         raise DataTestFailure(failed)
     return report
+
+
+class DuplicateKeyError(RuntimeError):
+    """A batch repeats a key, or holds a key already stored; nothing was written."""
+
+
+def check_new_keys(batch: DataFrame, keys: Sequence[str], stored: DataFrame | None = None) -> None:
+    """Raise :class:`DuplicateKeyError` when ``batch`` repeats a key or holds a key of ``stored``.
+
+    Both checks are distributed (a grouped count and a semi-join) and stop at the first
+    offending row; only a yes/no answer reaches the driver.
+    """
+    if not repeated_values(batch, keys, "n", skip_nulls=False).isEmpty():
+        raise DuplicateKeyError(f"a key ({', '.join(keys)}) repeats within the batch")
+    if stored is not None and not batch.join(stored.select(*keys), list(keys), "left_semi").isEmpty():
+        raise DuplicateKeyError(f"a key ({', '.join(keys)}) is already stored")

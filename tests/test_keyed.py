@@ -30,3 +30,15 @@ def test_failures_and_null_counts(spark):
     assert counts == {"pos": 1}
     nulls = {r.column_name: (r.null_rows, r.passed) for r in quality.null_counts(df).collect()}
     assert nulls == {"a": (1, False), "b": (1, False)}
+
+
+def test_new_keys_check_refuses_repeats_and_stored_keys(spark):
+    import pytest
+
+    batch = spark.createDataFrame([("a",), ("b",)], "id string")
+    quality.check_new_keys(batch, ["id"])
+    with pytest.raises(quality.DuplicateKeyError):
+        quality.check_new_keys(batch.unionByName(spark.createDataFrame([("a",)], "id string")), ["id"])
+    with pytest.raises(quality.DuplicateKeyError):
+        quality.check_new_keys(batch, ["id"], spark.createDataFrame([("b",), ("z",)], "id string"))
+    quality.check_new_keys(batch, ["id"], spark.createDataFrame([("z",)], "id string"))
