@@ -3,7 +3,8 @@
     python -m quarry trips.month_build --data-dir s3a://raw --workspace s3a://warehouse \\
         --param year=2025 --param month=04 --output s3a://exports/gold_2025_04
 
-The job's result is written as Parquet to ``--output``, or its first rows are printed.
+The job's result is written as Parquet to ``--output`` (which must not exist yet), or its
+first rows are printed.
 Parameter values are read as integers, ISO dates or ISO date-times when they look like
 one, else kept as text (so ``month=04`` stays the text '04').
 """
@@ -52,7 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--data-dir", required=True, help="folder holding the raw tables as <name>.parquet")
     parser.add_argument("--workspace", help="folder for the tables the job writes (default: a new run folder)")
     parser.add_argument("--param", action="append", default=[], help="job parameter as name=value")
-    parser.add_argument("--output", help="write the job's result here as Parquet")
+    parser.add_argument("--output", help="write the job's result here as Parquet; the path must not exist")
     parser.add_argument("--show", type=int, default=20, help="rows to print when there is no --output")
     args = parser.parse_args(argv)
 
@@ -66,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
         params["workspace"] = Workspace(spark, args.workspace)
     result = job(spark, args.data_dir, **params)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
 

@@ -1,4 +1,7 @@
-"""Building small input tables in the raw layouts, for tests."""
+"""Building small input tables in the raw layouts, for tests.
+
+Every row built here is made up for the tests: invented trips, messages and keys.
+"""
 
 from __future__ import annotations
 

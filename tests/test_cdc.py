@@ -18,7 +18,7 @@ TOPIC = "dbserver1.public.student"
 
 
 def change(op, before, after, ts_ms, offset, table="student", partition=0):
-    """A change message with the envelope of the student topic."""
+    """A change message with the envelope of the student topic, made up for the test."""
     source = {"name": "dbserver1", "schema": "public", "table": table, "ts_ms": ts_ms - 5,
               "snapshot": "true" if op == "r" else "false"}
     img = (lambda x: None if x is None else {"id": x[0], "name": x[1]})

@@ -18,6 +18,7 @@ T = dt.datetime(2025, 1, 1)
 
 
 def listing(spark, rows):
+    """An object listing of invented keys, made up for the test."""
     return spark.createDataFrame([(b, k, 1, T, "e") for b, k in rows], LISTING_SCHEMA)
 
 

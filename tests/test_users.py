@@ -40,7 +40,7 @@ def body(user):
     return json.dumps({"results": [user], "info": {"page": 1}})
 
 
-def test_reference_record_flattens(spark):
+def test_example_record_flattens(spark):
     flat = users.format_users(users.parse_responses(responses(spark, [(200, body(ANNA))]))).first()
     assert flat.first_name == "Anna" and flat.email == "anna.smith@example.com"
     assert flat.address == "12 Main St, TestCity, TestState, TestLand"
