@@ -32,10 +32,15 @@ def replace_table(df: DataFrame, workspace: Workspace, name: str,
     return read_back(workspace, name, df.schema)
 
 
+# Upper bound on rows per written file, so a large partition is split into several files.
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def replace_partitions(df: DataFrame, workspace: Workspace, name: str,
                        partition_by: Sequence[str]) -> DataFrame:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(*partition_by).parquet(workspace.path(name)))
     return read_back(workspace, name, df.schema)
 
