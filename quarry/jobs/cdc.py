@@ -17,6 +17,7 @@ from quarry.sinks.tables import append_table
 from quarry.sources.tables import read_table
 from quarry.sources.topics import Topic, read_messages, stream_messages
 from quarry.streaming import cdc as cdc_streams
+from quarry.streaming.runner import stream_session
 
 CHANGES = "student_changes"
 SNAPSHOTS = "student_snapshots"
@@ -97,7 +98,7 @@ def raw_landing(spark: SparkSession, data_dir: str, workspace: Workspace | None
     """Stream the student topic into the append-only raw table; returns the landed rows."""
     ws = resolve(spark, data_dir, workspace)
     path = ws.path("student_changes_raw")
-    cdc_streams.land_raw(stream_messages(spark, _topic(data_dir)), path, ws.checkpoint("student_changes_raw"))
+    cdc_streams.land_raw(stream_messages(stream_session(spark), _topic(data_dir)), path, ws.checkpoint("student_changes_raw"))
     return spark.read.schema("raw string").parquet(path)
 
 
@@ -105,7 +106,7 @@ def stream_current_state(spark: SparkSession, data_dir: str, workspace: Workspac
     """Stream the change log, merging each micro-batch into the keyed state table."""
     ws = resolve(spark, data_dir, workspace)
     path = ws.path("student_state_stream")
-    cdc_streams.maintain_state(stream_messages(spark, _topic(data_dir)), path, ws.checkpoint("student_state"))
+    cdc_streams.maintain_state(stream_messages(stream_session(spark), _topic(data_dir)), path, ws.checkpoint("student_state"))
     state = read_keyed(spark, path, STATE_SCHEMA)
     if state is None:
         state = spark.createDataFrame([], STATE_SCHEMA)

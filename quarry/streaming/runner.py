@@ -31,3 +31,23 @@ def run_available(writer: DataStreamWriter, checkpoint: str, available_now: bool
     if available_now:
         query.awaitTermination()
     return query
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session for starting a stream, with the parent's SQL settings.
+
+    A stateful stream fixes its number of state partitions when its checkpoint is created,
+    from ``spark.sql.shuffle.partitions``. The child session sets that to
+    ``state_partitions``, or to the cluster's default parallelism (one state partition per
+    core), without changing the caller's session.
+    """
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and value is not None:
+            try:
+                child.conf.set(key, value)
+            except Exception:  # static settings are shared already and cannot be set per session
+                continue
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    child.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return child
