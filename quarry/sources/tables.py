@@ -44,3 +44,8 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
         raise
+
+
+def read_named(spark: SparkSession, name: str) -> DataFrame:
+    """A table or view registered in the session catalog, by name (models published as views)."""
+    return spark.table(name)
