@@ -42,3 +42,12 @@ def test_new_keys_check_refuses_repeats_and_stored_keys(spark):
     with pytest.raises(quality.DuplicateKeyError):
         quality.check_new_keys(batch, ["id"], spark.createDataFrame([("b",), ("z",)], "id string"))
     quality.check_new_keys(batch, ["id"], spark.createDataFrame([("z",)], "id string"))
+
+
+def test_hot_key_in_one_batch(spark, workspace):
+    path = workspace.path("hot")
+    rows = [("hot", str(i), i) for i in range(5000)] + [("cold", "c", 1)]
+    merge_keyed(spark.createDataFrame(rows, SCHEMA), path, ["k"], F.col("ver"), buckets=4)
+    assert sorted(map(tuple, read_keyed(spark, path, SCHEMA).collect())) == [("cold", "c", 1), ("hot", "4999", 4999)]
+    files = spark.read.parquet(path).selectExpr("input_file_name() AS f").distinct().count()
+    assert files <= 4
