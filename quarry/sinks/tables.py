@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.session import Workspace
@@ -57,11 +58,16 @@ def write_sorted_table(df: DataFrame, workspace: Workspace, name: str,
 
     Rows are range-partitioned on the keys and sorted within each partition, so file i
     holds keys no greater than file i+1 and each file is sorted: readers skip row groups
-    by min/max statistics on the keys. Repeated rows are kept.
+    by min/max statistics on the keys. Repeated rows are kept; their order is open.
     """
-    ranged = (df.repartitionByRange(num_partitions, *sort_keys) if num_partitions
-              else df.repartitionByRange(*sort_keys))
-    ranged.sortWithinPartitions(*sort_keys).write.mode("overwrite").parquet(workspace.path(name))
+    # The input partition id is the last range key, so rows with equal sort keys (even a
+    # large group of copies) spread over adjacent output partitions instead of one task.
+    spread = df.withColumn("_spread", F.spark_partition_id())
+    range_keys = [*sort_keys, "_spread"]
+    ranged = (spread.repartitionByRange(num_partitions, *range_keys) if num_partitions
+              else spread.repartitionByRange(*range_keys))
+    (ranged.drop("_spread").sortWithinPartitions(*sort_keys)
+     .write.mode("overwrite").parquet(workspace.path(name)))
     return read_back(workspace, name, df.schema)
 
 

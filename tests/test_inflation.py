@@ -106,3 +106,15 @@ CASES = [
 def test_matches_sql(spark, odd, job, sql):
     con = duckdb_tables(odd, ["inflation_observations"])
     assert_same_rows(rows_of_spark(job(spark, odd)), rows_of_duckdb(con, sql))
+
+
+def test_sorted_table_spreads_a_hot_group_of_copies(spark, workspace):
+    from quarry.sinks.tables import write_sorted_table
+
+    hot = spark.range(40_000).select(F.lit("HOT").alias("country_code"), F.lit(2000).alias("year")).repartition(8)
+    rest = spark.range(100).select(F.format_string("C%03d", "id").alias("country_code"), F.lit(1999).alias("year"))
+    write_sorted_table(hot.unionByName(rest), workspace, "sorted", ["country_code", "year"], num_partitions=8)
+    per_file = (spark.read.parquet(workspace.path("sorted")).groupBy(F.input_file_name().alias("f"))
+                .agg(F.count_if(F.col("country_code") == "HOT").alias("hot")).collect())
+    assert max(r.hot for r in per_file) < 40_000
+    assert sum(r.hot for r in per_file) == 40_000
