@@ -72,3 +72,8 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, workspace: Workspace
     """Write lines that cannot be loaded, with their reason, to ``sales_csv_rejects``."""
     ws = resolve(spark, data_dir, workspace)
     return replace_table(sales.rejects(_bound(spark, data_dir)), ws, "sales_csv_rejects")
+
+
+def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, revenue, cost, profit and margin per region and item type over loadable lines."""
+    return sales.summary(sales.typed_sales(sales.loadable(_bound(spark, data_dir))))

@@ -77,3 +77,16 @@ def rejects(bound: DataFrame) -> DataFrame:
     reason = F.when(~F.col("field_count_ok"), "field_count").when(~F.col("numbers_ok"), "bad_number")
     return (bound.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("file_name", "line_no", "line", "reason"))
+
+
+def summary(sales_rows: DataFrame) -> DataFrame:
+    """Per (Region, Item_Type): distinct orders, units, revenue, cost, profit and profit margin.
+
+    A two-phase aggregate; the distinct order count groups by the order id first, with
+    partial aggregation, so a region holding most lines costs one partial row per task.
+    """
+    return (sales_rows.groupBy("Region", "Item_Type")
+            .agg(F.count_distinct("Order_ID").alias("orders"), F.sum("Units_Sold").alias("units"),
+                 F.sum("Total_Revenue").alias("revenue"), F.sum("Total_Cost").alias("cost"),
+                 F.sum("Total_Profit").alias("profit"))
+            .withColumn("margin", F.when(F.col("revenue") != 0, F.col("profit") / F.col("revenue"))))

@@ -93,3 +93,25 @@ def test_full_scale_against_brute_force(spark, sf01, workspace):
     assert sorted(tuple(r) for r in sales.rejects(jobs._bound(spark, sf01)).collect()) == sorted(rejects)
     assert jobs.load_sales(spark, sf01, workspace).count() == len(loaded)
     assert {r[3] for r in rejects} == {"field_count", "bad_number"}
+
+
+def test_summary_against_brute_force(spark, sf01):
+    lines = [tuple(r) for r in spark.read.parquet(f"{sf01}/sales_csv_text.parquet").collect()]
+    _, loaded, _ = brute_force(lines)
+    index = {c: i for i, c in enumerate(SALES_COLUMNS)}
+    expected = {}
+    for row in loaded:
+        key = (row[index["Region"]], row[index["Item_Type"]])
+        acc = expected.setdefault(key, [set(), 0, 0.0, 0.0, 0.0])
+        acc[0].add(int(row[index["Order_ID"]]))
+        acc[1] += int(row[index["Units_Sold"]])
+        acc[2] += float(row[index["Total_Revenue"]])
+        acc[3] += float(row[index["Total_Cost"]])
+        acc[4] += float(row[index["Total_Profit"]])
+    got = {(r.Region, r.Item_Type): r for r in jobs.sales_summary(spark, sf01).collect()}
+    assert got.keys() == expected.keys()
+    for key, (orders, units, revenue, cost, profit) in expected.items():
+        r = got[key]
+        assert (r.orders, r.units) == (len(orders), units)
+        assert abs(r.revenue - revenue) < 1e-6 * max(1, revenue) and abs(r.profit - profit) < 1e-6 * max(1, abs(profit))
+        assert abs(r.margin - profit / revenue) < 1e-9
