@@ -56,10 +56,15 @@ def build_models(spark: SparkSession, data_dir: str, as_of: dt.datetime | None =
 
 
 def source_load(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Write the raw observations as a typed table stored in (country_code, year) order."""
+    """Write the raw observations as a typed table stored in (country_code, year) order.
+
+    Returns the stored rows in that order.
+    """
     ws = resolve(spark, data_dir, workspace)
-    return write_sorted_table(inf.typed_source(_source(spark, data_dir)), ws, "inflation_observations_typed",
-                              ["country_code", "year"])
+    keys = ["country_code", "year"]
+    stored = write_sorted_table(inf.typed_source(_source(spark, data_dir)), ws, "inflation_observations_typed", keys)
+    # Files are read back in size order; the (fixed-size) result is returned in key order.
+    return stored.orderBy(*keys)
 
 
 def model_tests(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,

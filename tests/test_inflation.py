@@ -118,3 +118,8 @@ def test_sorted_table_spreads_a_hot_group_of_copies(spark, workspace):
                 .agg(F.count_if(F.col("country_code") == "HOT").alias("hot")).collect())
     assert max(r.hot for r in per_file) < 40_000
     assert sum(r.hot for r in per_file) == 40_000
+
+
+def test_source_load_returns_rows_in_key_order(spark, sf0001, workspace):
+    keys = [(r.country_code, r.year) for r in jobs.source_load(spark, sf0001, workspace).collect()]
+    assert keys == sorted(keys)
