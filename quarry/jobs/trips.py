@@ -11,6 +11,7 @@ from quarry.schemas import GOLD_KEYS, GOLD_MEASURES, SILVER_COLUMNS, TRIP_SCHEMA
 from quarry.session import Workspace, resolve
 from quarry.sinks.tables import publish_view, replace_partitions, replace_table
 from quarry.sources.tables import read_table, read_trips, table_path
+from quarry.sources.topics import Topic
 from quarry.streaming.runner import stream_files, stream_session
 from quarry.streaming.trips import append_silver, maintain_gold
 
@@ -181,7 +182,8 @@ def read_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trip_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_files(stream_session(spark), data_dir, TRIP_SCHEMA, glob=f"{TRIPS}.parquet",
+    files = Topic.landed(table_path(data_dir, TRIPS))
+    return stream_files(stream_session(spark), files.folder, TRIP_SCHEMA, glob=files.glob,
                         max_files_per_trigger=max_files_per_trigger)
 
 

@@ -30,8 +30,13 @@ class Topic:
 
     @classmethod
     def landed(cls, path: str, max_files_per_trigger: int | None = None) -> Topic:
-        """A topic landed as one Parquet file or as a folder of files."""
-        if path.endswith(".parquet"):
+        """A topic landed as one Parquet file or as a folder of files.
+
+        A local path is checked on disk; a URI (``s3a://``, ``hdfs://``) names a dataset
+        folder, which is how a lake stores tables.
+        """
+        local = path[len("file:"):] if path.startswith("file:") else path
+        if "://" not in path and os.path.isfile(local):
             return cls(folder=os.path.dirname(path), glob=os.path.basename(path),
                        max_files_per_trigger=max_files_per_trigger)
         return cls(folder=path, max_files_per_trigger=max_files_per_trigger)

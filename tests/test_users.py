@@ -191,3 +191,17 @@ def test_hourly_windows_do_not_depend_on_session_zone(spark, sf0001, workspace):
 def test_first_result_null_is_a_missing_field(spark):
     parsed = users.parse_responses(responses(spark, [(200, '{"results": [null]}')]))
     assert [r.reason for r in users.rejected_responses(parsed).collect()] == ["missing_field"]
+
+
+def test_streams_over_an_empty_topic(spark, table_dir, workspace):
+    messages_df(spark, []).write.parquet(f"{table_dir}/user_messages.parquet")
+    assert jobs.stream_users(spark, table_dir, workspace).count() == 0
+    assert jobs.stream_first_per_id(spark, table_dir, workspace).count() == 0
+    assert jobs.hourly_activity(spark, table_dir, workspace).count() == 0
+
+
+def test_topic_landed_as_a_dataset_folder(spark, sf0001, table_dir, workspace):
+    spark.read.parquet(f"{sf0001}/user_messages.parquet").repartition(3).write.parquet(
+        f"{table_dir}/user_messages.parquet")
+    streamed = jobs.stream_users(spark, table_dir, workspace).count()
+    assert streamed == jobs.stream_users(spark, sf0001).count() > 0
