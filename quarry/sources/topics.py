@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.schemas import MESSAGE_SCHEMA
 
+# File streams read every file that arrives, however old its modification time: Spark's
+# default skips files more than 7 days older than the newest one seen, which would drop a
+# late-landed file copied with its original timestamp.
+KEEP_EVERY_FILE = "36500d"
+
 
 @dataclass(frozen=True)
 class Topic:
@@ -58,7 +63,7 @@ def stream_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     if topic.kafka_options:
         return (spark.readStream.format("kafka").options(**topic.kafka_options)
                 .option("startingOffsets", "earliest").load())
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", KEEP_EVERY_FILE)
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
     if topic.max_files_per_trigger:

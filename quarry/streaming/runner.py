@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from quarry.sources.topics import KEEP_EVERY_FILE
+
 
 def stream_files(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``folder`` (optionally only names matching ``glob``) as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", KEEP_EVERY_FILE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

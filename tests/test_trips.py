@@ -186,3 +186,24 @@ def test_trip_streams_resume_without_loss_or_repeats(spark, sf0001, table_dir, w
     gold_schema = lakehouse.gold_totals(expected).withColumn("_batch", F.lit(0)).schema
     gold = read_keyed(spark, gold_path, gold_schema).drop("_batch")
     assert_same_rows(rows_of_spark(gold), rows_of_spark(lakehouse.gold_totals(expected)))
+
+
+def test_late_landed_file_with_old_timestamp_is_read(spark, sf0001, table_dir, workspace):
+    import os
+    import time
+
+    from quarry.schemas import TRIP_SCHEMA
+    from quarry.streaming import trips as streams
+    from quarry.streaming.runner import stream_files
+
+    raw = jobs.read_raw_trips(spark, sf0001)
+    folder = f"{table_dir}/arriving"
+    raw.where("year = 2025").coalesce(1).write.parquet(f"{folder}/new")
+    path, ck = workspace.path("silver"), workspace.checkpoint("silver")
+    streams.append_silver(stream_files(spark, f"{folder}/*", TRIP_SCHEMA), path, ck)
+    raw.where("year = 2024").coalesce(1).write.parquet(f"{folder}/old")
+    month_ago = time.time() - 40 * 86400
+    for name in os.listdir(f"{folder}/old"):
+        os.utime(f"{folder}/old/{name}", (month_ago, month_ago))
+    streams.append_silver(stream_files(spark, f"{folder}/*", TRIP_SCHEMA), path, ck)
+    assert spark.read.parquet(path).count() == lakehouse.silver(raw).count()
