@@ -37,12 +37,16 @@ def build_session(app_name: str = "quarry", master: str | None = None, **conf: s
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and written tables.
 
-    This is ``spark.checkpoint.dir`` when the cluster names one, else the warehouse
+    This is ``spark.checkpoint.dir`` when the cluster names one, else the folder holding
+    the context's checkpoint directory when one was set in code, else the warehouse
     directory. When the context has no checkpoint folder yet, one is set below the root.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or (context_dir.rstrip("/").rsplit("/", 1)[0] if context_dir else None)
+            or spark.conf.get("spark.sql.warehouse.dir"))
     root = root.rstrip("/")
-    if spark.sparkContext.getCheckpointDir() is None:
+    if context_dir is None:
         spark.sparkContext.setCheckpointDir(f"{root}/rdd-checkpoints")
     return root
 

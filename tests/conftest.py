@@ -32,7 +32,7 @@ def spark(scratch) -> SparkSession:
                .config("spark.ui.showConsoleProgress", "false")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
