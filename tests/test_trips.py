@@ -207,3 +207,26 @@ def test_late_landed_file_with_old_timestamp_is_read(spark, sf0001, table_dir, w
         os.utime(f"{folder}/old/{name}", (month_ago, month_ago))
     streams.append_silver(stream_files(spark, f"{folder}/*", TRIP_SCHEMA), path, ck)
     assert spark.read.parquet(path).count() == lakehouse.silver(raw).count()
+
+
+def test_continuous_silver_stream_picks_up_new_files(spark, sf0001, table_dir, workspace):
+    from quarry.schemas import TRIP_SCHEMA
+    from quarry.streaming import trips as streams
+    from quarry.streaming.runner import stream_files
+
+    raw = jobs.read_raw_trips(spark, sf0001)
+    folder = f"{table_dir}/arriving"
+    raw.where("year = 2024").coalesce(1).write.parquet(f"{folder}/a")
+    path = workspace.path("silver")
+    query = streams.append_silver(stream_files(spark, f"{folder}/*", TRIP_SCHEMA), path,
+                                  workspace.checkpoint("silver"), available_now=False)
+    try:
+        query.processAllAvailable()
+        first = spark.read.parquet(path).count()
+        raw.where("year = 2025").coalesce(1).write.parquet(f"{folder}/b")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert first == lakehouse.silver(raw.where("year = 2024")).count()
+    assert spark.read.parquet(path).count() == lakehouse.silver(raw).count()
