@@ -45,8 +45,8 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     A stateful stream fixes its number of state partitions (and its state store) when its
     checkpoint is created, from ``spark.sql.shuffle.partitions``. The child session sets
     that to ``state_partitions``, or to the cluster's default parallelism (one state
-    partition per core), and uses the RocksDB state store unless the caller names one,
-    without changing the caller's session.
+    partition per core), and uses the RocksDB state store unless the caller's session names
+    one, without changing the caller's session.
     """
     child = spark.newSession()
     for key, value in spark.conf.getAll.items():
@@ -58,7 +58,7 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     child.conf.set("spark.sql.shuffle.partitions", str(partitions))
     # Keyed state (ids, windows) grows with the topic; RocksDB keeps it off the JVM heap on
-    # local disk and checkpoints it incrementally. A provider named by the caller is kept.
+    # local disk and checkpoints it incrementally. A store named by the caller is kept.
     if STATE_STORE_PROVIDER_KEY not in spark.conf.getAll:
         child.conf.set(STATE_STORE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     return child
