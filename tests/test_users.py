@@ -205,3 +205,15 @@ def test_topic_landed_as_a_dataset_folder(spark, sf0001, table_dir, workspace):
         f"{table_dir}/user_messages.parquet")
     streamed = jobs.stream_users(spark, table_dir, workspace).count()
     assert streamed == jobs.stream_users(spark, sf0001).count() > 0
+
+
+def test_dedup_orders_by_partition_then_offset(spark, table_dir, workspace):
+    folder = f"{table_dir}/topic"
+    messages_df(spark, [message({"id": "A", "first_name": "p1"}, partition=1, offset=0)]).write.parquet(f"{folder}/a")
+    topic = Topic(folder=f"{folder}/*")
+    path, ck = workspace.path("by_id"), workspace.checkpoint("by_id")
+    streams.first_per_id(stream_messages(spark, topic), path, ck)
+    messages_df(spark, [message({"id": "A", "first_name": "p0"}, partition=0, offset=7),
+                        message({"id": "A", "first_name": "p2"}, partition=2, offset=0)]).write.parquet(f"{folder}/b")
+    streams.first_per_id(stream_messages(spark, topic), path, ck)
+    assert [(r.id, r.first_name) for r in spark.read.parquet(path).collect()] == [("A", "p0")]
