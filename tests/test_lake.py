@@ -102,3 +102,9 @@ def test_backfill_matches_sql(spark, sf0001, workspace):
     con = duckdb_tables(sf0001, ["lake_objects", "trip_records"])
     got = jobs.backfill_months(spark, sf0001, workspace=workspace)
     assert_same_rows(rows_of_spark(got), rows_of_duckdb(con, lake.BACKFILL_MONTHS_SQL))
+
+
+def test_loader_today_matches_sql(spark, sf0001, workspace):
+    con = duckdb_tables(sf0001, ["lake_objects", "trip_records"])
+    got = jobs.load_new_month(spark, sf0001, workspace=workspace)
+    assert_same_rows(rows_of_spark(got), rows_of_duckdb(con, lake.LOAD_NEW_MONTH_SQL))

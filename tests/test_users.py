@@ -165,6 +165,7 @@ CASES = [
     (jobs.message_rejects, users.USERS_MESSAGE_REJECTS_SQL, True),
     (jobs.stream_first_per_id, users.USERS_STREAM_DEDUP_SQL, True),
     (jobs.hourly_activity, users.USER_MESSAGES_HOURLY_SQL, True),
+    (jobs.require_input, users.DQ_REQUIRE_INPUT_SQL, False),
 ]
 
 
