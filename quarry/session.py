@@ -81,3 +81,19 @@ class Workspace:
 
 def resolve(spark: SparkSession, data_dir: str, workspace: Workspace | None) -> Workspace:
     return workspace if workspace is not None else Workspace.for_run(spark, data_dir)
+
+
+def s3a_settings(endpoint: str | None = None, path_style: bool = False,
+                 secure: bool = True) -> dict[str, str]:
+    """Session settings for reading and writing ``s3a://`` paths, for :func:`build_session`.
+
+    ``endpoint`` names an S3-compatible store (for example an object store inside the
+    cluster); ``path_style`` addresses buckets as path segments, as such stores often need.
+    Credentials are left to the cluster's configured credential providers.
+    """
+    settings = {"spark.hadoop.fs.s3a.impl": "org.apache.hadoop.fs.s3a.S3AFileSystem",
+                "spark.hadoop.fs.s3a.path.style.access": str(path_style).lower(),
+                "spark.hadoop.fs.s3a.connection.ssl.enabled": str(secure).lower()}
+    if endpoint:
+        settings["spark.hadoop.fs.s3a.endpoint"] = endpoint
+    return settings

@@ -30,3 +30,12 @@ def test_runs_a_job(sf0001, capsys):
 
     main(["inflation.countries_without_data", "--data-dir", sf0001, "--show", "5"])
     assert "country_code" in capsys.readouterr().out
+
+
+def test_s3a_settings():
+    from quarry.session import s3a_settings
+
+    settings = s3a_settings("http://objects.local:9000", path_style=True, secure=False)
+    assert settings["spark.hadoop.fs.s3a.endpoint"] == "http://objects.local:9000"
+    assert settings["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert "spark.hadoop.fs.s3a.endpoint" not in s3a_settings()
