@@ -28,3 +28,14 @@ def is_json(text: str | Column) -> Column:
 def to_json_bytes(*columns: str) -> Column:
     """A record serialised to UTF-8 JSON bytes, null fields written as JSON null."""
     return F.encode(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), "UTF-8")
+
+
+def with_parsed_json(df, text: str | Column, schema, name: str):
+    """``df`` with the JSON in ``text`` parsed once into struct column ``name``.
+
+    Reading many fields of a parsed struct lets the optimizer inline the parse into each
+    field and run it once per field. Generating the struct as a one-element ``explode``
+    makes it a column of its own, so every field reads the same parsed value. Rows are
+    kept one for one; text that does not parse gives a null struct.
+    """
+    return df.select("*", F.explode(F.array(F.from_json(_col(text), schema))).alias(name))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import utc_date_of_millis
-from quarry.functions.json import utf8_text
+from quarry.functions.json import utf8_text, with_parsed_json
 from quarry.schemas import CHANGE_ENVELOPE_SCHEMA, CHANGE_KEY_SCHEMA
 
 SERVER = "dbserver1"
@@ -66,9 +66,9 @@ def parse_changes(messages: DataFrame) -> DataFrame:
     ``id`` is after.id, else before.id, else the message key's id. ``version`` orders a
     key's events: (envelope ts_ms, offset).
     """
-    env = F.from_json(utf8_text("value"), CHANGE_ENVELOPE_SCHEMA)
-    key_id = F.from_json(utf8_text("key"), CHANGE_KEY_SCHEMA)["id"]
-    parsed = messages.where(F.col("value").isNotNull()).withColumn("_e", env).withColumn("_k", key_id)
+    with_values = messages.where(F.col("value").isNotNull())
+    parsed = with_parsed_json(with_values, utf8_text("value"), CHANGE_ENVELOPE_SCHEMA, "_e")
+    parsed = parsed.withColumn("_k", F.from_json(utf8_text("key"), CHANGE_KEY_SCHEMA)["id"])
     return parsed.select(
         "key", "value", "topic", "partition", "offset",
         F.col("_e.op").alias("op"),
