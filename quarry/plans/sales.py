@@ -1,8 +1,9 @@
 """Sales CSV exports: clean the headers, bind values by header name, type and quarantine.
 
 Input is the files' text, one row per physical line. Each file's header (line 1) is split
-into names, the twelve spaced names get underscores, and every data line is joined to its
-file's header, so values bind by name even when a file orders its columns differently.
+into names, the twelve spaced names get underscores, and each column's position is found
+once per file; every data line is joined to its file's positions, so values bind by name
+even when a file orders its columns differently.
 The join is on the file name; the header side is one short row per file. Adaptive
 execution broadcasts it when small and splits a file with very many lines across tasks
 when it is skewed.
@@ -20,7 +21,7 @@ from quarry.schemas import (
     SALES_RENAMED_HEADERS,
     SALES_SCHEMA,
 )
-from quarry.sources.csv_text import field_by_name, parse_lines
+from quarry.sources.csv_text import parse_lines
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -40,11 +41,16 @@ def bind_lines(lines: DataFrame) -> DataFrame:
     and ``numbers_ok``.
     """
     headers, records = parse_lines(lines)
-    headers = headers.select("file_name", clean_header(F.col("header")).alias("header"))
+    # Column positions are computed once per file, on the small header side of the join.
+    cleaned = clean_header(F.col("header"))
+    headers = headers.select("file_name", F.size(cleaned).alias("_width"),
+                             *[F.array_position(cleaned, F.lit(c)).cast("int").alias(f"_pos_{c}")
+                               for c in SALES_COLUMNS])
     bound = records.join(headers, "file_name")
-    values = [field_by_name("fields", "header", c).alias(c) for c in SALES_COLUMNS]
+    values = [F.when(F.col(f"_pos_{c}") > 0, F.get(F.col("fields"), F.col(f"_pos_{c}") - 1)).alias(c)
+              for c in SALES_COLUMNS]
     rows = bound.select("file_name", "line_no", "line",
-                        (F.size("fields") == F.size("header")).alias("field_count_ok"), *values)
+                        (F.size("fields") == F.col("_width")).alias("field_count_ok"), *values)
     return rows.withColumn("numbers_ok", numbers_ok())
 
 
