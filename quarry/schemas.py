@@ -112,6 +112,8 @@ FLAT_USER_COLUMNS = [
 # The user table fed by the message stream carries every flat field except dob.
 STREAM_USER_COLUMNS = [c for c in FLAT_USER_COLUMNS if c != "dob"]
 STREAM_USER_SCHEMA = _strings(*FLAT_USER_COLUMNS)
+# Only the id of a user message, for counts of distinct users.
+USER_ID_SCHEMA = _strings("id")
 ENRICHED_USER_COLUMNS = ["id", "first_name", "last_name", "gender", "email", "age", "dob", "created_at"]
 
 # --- Change feed envelope -------------------------------------------------------------
