@@ -68,7 +68,7 @@ def parse_changes(messages: DataFrame) -> DataFrame:
     """
     with_values = messages.where(F.col("value").isNotNull())
     parsed = with_parsed_json(with_values, utf8_text("value"), CHANGE_ENVELOPE_SCHEMA, "_e")
-    parsed = parsed.withColumn("_k", F.from_json(utf8_text("key"), CHANGE_KEY_SCHEMA)["id"])
+    parsed = with_parsed_json(parsed, utf8_text("key"), CHANGE_KEY_SCHEMA, "_key").withColumn("_k", F.col("_key.id"))
     return parsed.select(
         "key", "value", "topic", "partition", "offset",
         F.col("_e.op").alias("op"),
