@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 REMEMBERED_WORDS = 300_000
-# A space amid or at the end of other white space: there, spaces may belong to the same token.
-_UNEVEN_SPACE = re.compile(r"(?<=\s) (?=\s|\Z)")
+# A space or line break amid or at the end of other white space may share a token with it.
+_SHARED_SPACE, _SHARED_BREAK = re.compile(r"(?<=\s) (?=\s|\Z)"), re.compile(r"(?<=\s)\n(?=\s|\Z)")
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
@@ -25,6 +26,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+# How byte-level tokenizers write bytes as characters: printable ones as they are, others from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_SPELLED = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class WordEncoder:
     """Texts to ids, as little-endian unsigned 32-bit bytes. Special tokens' strings count as ordinary text."""
 
@@ -32,13 +38,43 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
+        # A word of letters is one unit to merge, so it can go to the model directly, if this tokenizer
+        # either keeps case and the space before the word, or drops both.
+        whole = self._tokenizer.encode(" Word", add_special_tokens=False).ids
+        self._direct = next((way for way in (("\u0120", False), ("", True)) if self._merge("Word", *way) == self._join(whole)), None)
+
+    def _join(self, ids: list[int]) -> bytes:
+        return b"".join([self._bytes[i] for i in ids])
+
+    def _merge(self, word: str, space: str, lower: bool) -> bytes:
+        word = word.lower() if lower else word
+        if not word.isascii():
+            word = word.encode("utf-8").decode("latin-1").translate(_SPELLED)
+        return self._join([token.id for token in self._tokenizer.model.tokenize(space + word)])
 
     def _learn(self, chunks: list[str]) -> None:
-        found = self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        for chunk, encoding in zip(chunks, found):
-            self._new[chunk] = b"".join([i.to_bytes(4, "little") for i in encoding.ids])
+        """Encode new chunks: words of letters by merging alone, everything else by the whole tokenizer."""
+        others, known = [], self._new
+        for chunk in chunks:
+            before = chunk[:1] if chunk[:1] in (" ", "\n") else ""
+            after = chunk[-1:] if chunk[-1:] in (".", ",") else ""
+            word = chunk[len(before):len(chunk) - len(after)]
+            if not (self._direct and word.isalpha()
+                    and (word.isascii() or not self._direct[1] or word.islower() and unicodedata.is_normalized("NFC", word))):
+                others.append(chunk)
+                continue
+            space = " " if before == " " else ""
+            if space + word not in known:
+                known[space + word] = self._merge(word, self._direct[0] if space else "", self._direct[1])
+            for mark in (before, after):
+                if mark in ("\n", ".", ",") and mark not in known:
+                    known[mark] = self._join(self._tokenizer.encode(mark, add_special_tokens=False).ids)
+            known[chunk] = (known["\n"] if before == "\n" else b"") + known[space + word] + (known[after] if after else b"")
+        for chunk, encoding in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[chunk] = self._join(encoding.ids)
 
     def _recall(self, chunks: set[str]) -> None:
         """Make sure that the young generation knows these chunks."""
@@ -54,12 +90,11 @@ class WordEncoder:
         """Ids of each text, without special tokens added."""
         split = []
         for text in texts:
-            if _UNEVEN_SPACE.search(text):
+            if "\0" in text or _SHARED_SPACE.search(text) or _SHARED_BREAK.search(text):
                 split.append(_CHUNK.findall(text))
-            else:
-                first, *rest = text.split(" ")
-                split.append([first, *[" " + w for w in rest]])
-        self._recall({chunk for chunks in split for chunk in chunks})
+            else:  # every word but the first keeps the space or line break before it
+                split.append(text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0"))
+        self._recall(set().union(*split))
         ids = self._new.__getitem__
         return [b"".join(map(ids, chunks)) for chunks in split]
 
