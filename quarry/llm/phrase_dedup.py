@@ -4,8 +4,8 @@ A phrase is a window of consecutive words. Every window has an anchor, the least
 word runs inside it, and neighbouring windows mostly share it, so one row per anchor carries
 several windows. Rows are range-partitioned and sorted by anchor and document: streaming through
 them, the first sight of a window is its earliest document, and all later ones are confirmed
-repeats. A frequent anchor may fill several partitions; windows of anchors at a partition's border
-are settled by an aggregate and a join instead.
+repeats. A frequent anchor may fill several partitions; what a partition can't tell about
+the anchors at its borders is settled by an aggregate and a join.
 
 Documents then meet their confirmed passages. Each shard of documents compiles its passages into an
 Aho-Corasick automaton over words and streams all its texts through it, which locates every
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quarry.llm.text_arrays import Block, Words, iter_blocks, mix, window_hashes, words
 from quarry.session import shared_root
 
-ANCHOR_WORDS = 4
+ANCHOR_WORDS = 3
 # Bytes kept of a window's hash; it is only compared with windows of the same 64-bit anchor.
 CHECK_BYTES = 6
 SHARD_BYTES = 4 << 20
@@ -33,9 +33,9 @@ CUT, OPEN, BORDER = 0, 1, 2
 
 
 def _text_marks(found: Words) -> np.ndarray:
-    """24 bits per row that tell texts apart which share a doc_id."""
+    """16 bits per row that tell texts apart which share a doc_id."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(found.hashes, dtype=np.uint64)])
-    return (mix(sums[found.bounds[1:]] - sums[found.bounds[:-1]]) >> np.uint64(40)).astype(np.int64)
+    return (mix(sums[found.bounds[1:]] - sums[found.bounds[:-1]]) >> np.uint64(48)).astype(np.int64)
 
 
 def _anchored_windows(size: int):
@@ -87,8 +87,9 @@ def _explode_windows(checks: pa.Array, anchors: np.ndarray) -> tuple[np.ndarray,
 def _confirm_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by (anchor, doc_id) -> windows with an earlier document, as bits of their row.
 
-    Rows of the partition's first anchor are passed on open, window by window; the windows of its
-    last anchor are passed on too, since the next partition may go on with it.
+    The partition's first anchor may have begun in an earlier one, so its windows without an earlier
+    document here are passed on open; the windows of its last anchor are passed on too, since the
+    next partition may go on with it.
     """
 
     def out(kind: int, key, doc_id, place, windows) -> pa.RecordBatch:
@@ -103,15 +104,14 @@ def _confirm_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         anchor, doc_id, place = (batch.column(k).to_numpy() for k in range(3))
         opening = anchor[0] if opening is None else opening
         key, row, number = _explode_windows(batch.column(3), anchor)
-        is_open = anchor[row] == opening
-        if is_open.any():
-            yield out(OPEN, key[is_open], doc_id[row[is_open]], place[row[is_open]], np.left_shift(1, number[is_open]))
         go_on = last is not None and anchor[0] == last
         all_keys = np.concatenate([known, key]) if go_on else key
         all_docs = np.concatenate([known_doc, doc_id[row]]) if go_on else doc_id[row]
         keys, first, same = np.unique(all_keys, return_index=True, return_inverse=True)
         earliest = all_docs[first]
-        repeat = (earliest[same[len(all_keys) - len(key):]] < doc_id[row]) & ~is_open
+        repeat = earliest[same[len(all_keys) - len(key):]] < doc_id[row]
+        is_open = ~repeat & (anchor[row] == opening)
+        yield out(OPEN, key[is_open], doc_id[row[is_open]], place[row[is_open]], np.left_shift(1, number[is_open]))
         bits = np.bincount(row[repeat], np.left_shift(1, number[repeat]), len(doc_id)).astype(np.int64)
         hit = np.flatnonzero(bits)
         yield out(CUT, np.zeros(len(hit), np.int64), doc_id[hit], place[hit], bits[hit])
