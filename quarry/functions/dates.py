@@ -32,9 +32,9 @@ def iso_utc_text(instant: dt.datetime) -> str:
 
 
 def parse_iso_instant(text: str | Column) -> Column:
-    """ISO-8601 text ('Z' meaning UTC) to a timestamp; null when it does not parse."""
+    """ISO-8601 text ('Z' meaning UTC) to a timestamp; null when it does not parse or lacks a full date."""
     text = F.col(text) if isinstance(text, str) else text
-    return F.try_to_timestamp(text)
+    return F.when(text.rlike(r"^\s*[+-]?\d{4,}-\d{1,2}-\d{1,2}"), F.try_to_timestamp(text))
 
 
 def age_years(birth: Column, as_of: dt.datetime) -> Column:

@@ -15,14 +15,17 @@ def utf8_text(value: str | Column) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def is_json_object(text: str | Column) -> Column:
-    """True when the text parses as a JSON object; false for arrays, scalars and broken JSON."""
-    return F.json_object_keys(_col(text)).isNotNull()
+def is_json(text: str | Column) -> Column:
+    """True when the whole text is one JSON value other than null; single quotes are no JSON."""
+    # The parser stops after the first value, so the text goes into an array before a closing zero:
+    # only if the text is exactly one value does the array have two elements.
+    listed = F.from_json(F.concat(F.lit("["), _col(text), F.lit(", 0]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(listed) == 2) & F.get(listed, 0).isNotNull(), F.lit(False))
 
 
-def is_json(text: str | Column) -> Column:
-    """True when the text parses as a JSON value other than null."""
-    return F.get_json_object(_col(text), "$").isNotNull()
+def is_json_object(text: str | Column) -> Column:
+    """True when the whole text is one JSON object; false for arrays, scalars and broken JSON."""
+    return F.json_object_keys(_col(text)).isNotNull() & is_json(text)
 
 
 def to_json_bytes(*columns: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import sales
@@ -38,6 +40,11 @@ def write_clean_csv(bound: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("file_name").csv(path)
 
 
+def _new_export(ws: Workspace) -> str:
+    """A new folder for one run's cleaned files, so no run reads or replaces another's."""
+    return ws.path(f"sales_csv_clean/run-{uuid.uuid4().hex}")
+
+
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read cleaned CSV files back; header names are checked against the 14 sales columns."""
     return (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
@@ -47,8 +54,9 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
 def export_csv(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Write every sales file again with underscore headers to a new path; returns what was written."""
     ws = resolve(spark, data_dir, workspace)
-    write_clean_csv(_bound(spark, data_dir), ws.path("sales_csv_clean"))
-    return read_clean_csv(spark, ws.path("sales_csv_clean"))
+    path = _new_export(ws)
+    write_clean_csv(_bound(spark, data_dir), path)
+    return read_clean_csv(spark, path)
 
 
 def load_sales(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -56,22 +64,27 @@ def load_sales(spark: SparkSession, data_dir: str, workspace: Workspace | None =
 
     Steps: cleaned CSV written to a new path (the input is kept); the written files are
     read back by header name, numbers checked and cast, and appended to ``sales``; lines
-    that cannot be loaded go to ``sales_csv_rejects``. Returns the rows this run appended.
+    that cannot be loaded are appended to ``sales_csv_rejects``. Returns the rows this run appended.
     """
     ws = resolve(spark, data_dir, workspace)
     bound = _bound(spark, data_dir)
-    write_clean_csv(bound, ws.path("sales_csv_clean"))
-    replace_table(sales.rejects(bound), ws, "sales_csv_rejects")
-    text = read_clean_csv(spark, ws.path("sales_csv_clean"))
+    path = _new_export(ws)
+    write_clean_csv(bound, path)
+    append_table(sales.rejects(bound), ws, "sales_csv_rejects")
+    text = read_clean_csv(spark, path)
     batch = sales.typed_sales(text.where(sales.numbers_ok()))
     append_table(batch, ws, "sales")
     return batch
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Write lines that cannot be loaded, with their reason, to ``sales_csv_rejects``."""
+    """Write the lines of ``data_dir`` that cannot be loaded, with their reason, to table ``sales_csv_unloadable``.
+
+    The table describes one set of files and is replaced by each run; ``sales_csv_rejects`` is the
+    history that :func:`load_sales` appends to.
+    """
     ws = resolve(spark, data_dir, workspace)
-    return replace_table(sales.rejects(_bound(spark, data_dir)), ws, "sales_csv_rejects")
+    return replace_table(sales.rejects(_bound(spark, data_dir)), ws, "sales_csv_unloadable")
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

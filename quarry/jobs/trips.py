@@ -9,8 +9,8 @@ from quarry.operators.keyed import read_keyed
 from quarry.plans import lakehouse, trip_reports
 from quarry.schemas import GOLD_KEYS, GOLD_MEASURES, SILVER_COLUMNS, TRIP_SCHEMA
 from quarry.session import Workspace, resolve
-from quarry.sinks.tables import publish_view, replace_partitions, replace_table
-from quarry.sources.tables import read_table, read_trips, table_path
+from quarry.sinks.tables import publish_view, read_back, replace_partition, replace_partitions, replace_table
+from quarry.sources.tables import read_if_exists, read_table, read_trips, table_path
 from quarry.sources.topics import Topic
 from quarry.streaming.runner import stream_files, stream_session
 from quarry.streaming.trips import append_silver, maintain_gold
@@ -111,21 +111,28 @@ def silver_all_months(spark: SparkSession, data_dir: str, workspace: Workspace |
     Dynamic partition overwrite replaces only the months present in this run's input.
     """
     ws = resolve(spark, data_dir, workspace)
-    written = replace_partitions(_silver_all(spark, data_dir), ws, "silver_trips_all_months", ["year", "month"])
-    return written
+    name, silver = "silver_trips_all_months", _silver_all(spark, data_dir)
+    stored = read_if_exists(spark, ws.path(name), silver.schema)
+    if stored is not None:  # months that are read but have no valid trips any more lose their old rows
+        months = _trips(spark, data_dir).select("year", "month").distinct()
+        emptied = months.join(silver.select("year", "month").distinct(), ["year", "month"], "left_anti")
+        for year, month in emptied.join(stored.select("year", "month").distinct(), ["year", "month"], "left_semi").collect():
+            replace_partition(silver.limit(0), ws.path(name), {"year": year, "month": month})
+    return replace_partitions(silver, ws, name, ["year", "month"])
 
 
 def gold_month_merge(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
                      workspace: Workspace | None = None) -> DataFrame:
     """Replace one month's rows of the multi-month gold table with that month's totals.
 
-    The table is partitioned by (year, month); the month's partition is rewritten with
-    dynamic overwrite, other months are untouched. Returns the whole table.
+    The table is partitioned by (year, month); the month's partition is replaced, even if the
+    month has no valid trips any more. Other months are untouched. Returns the whole table.
     """
     ws = resolve(spark, data_dir, workspace)
     month_silver = lakehouse.silver(_trips(spark, data_dir, year, month))
     totals = lakehouse.gold_by_month(month_silver).select("year", "month", *GOLD_KEYS, *GOLD_MEASURES)
-    return replace_partitions(totals, ws, "gold_trips_by_month", ["year", "month"])
+    replace_partition(totals, ws.path("gold_trips_by_month"), {"year": year, "month": month})
+    return read_back(ws, "gold_trips_by_month", totals.schema)
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import re
+import tempfile
 from collections import Counter
 
 from quarry.jobs import sales as jobs
@@ -115,3 +116,16 @@ def test_summary_against_brute_force(spark, sf01):
         assert (r.orders, r.units) == (len(orders), units)
         assert abs(r.revenue - revenue) < 1e-6 * max(1, revenue) and abs(r.profit - profit) < 1e-6 * max(1, abs(profit))
         assert abs(r.margin - profit / revenue) < 1e-9
+
+
+def test_two_loads_store_every_line_once_and_keep_both_rejects(spark, workspace, scratch):
+    header = "Region,Country,Item Type,Sales Channel,Order Priority,Order Date,Order ID,Ship Date,Units Sold,Unit Price,Unit Cost,Total Revenue,Total Cost,Total Profit"
+    for name, order in (("a.csv", 111111111), ("b.csv", 222222222)):
+        # Order lines made up for this test; the second one has too few fields.
+        lines = [header, f"Asia,Nepal,Snacks,Online,M,1/2/2014,{order},1/9/2014,3,2.5,1.5,7.5,4.5,3.0", "Asia,Nepal"]
+        folder = tempfile.mkdtemp(prefix="tables-", dir=scratch)
+        write_table(spark.createDataFrame([(name, i + 1, x) for i, x in enumerate(lines)], "file_name string, line_no bigint, line string"),
+                    folder, "sales_csv_text")
+        jobs.load_sales(spark, folder, workspace=workspace)
+    assert spark.read.parquet(workspace.path("sales")).count() == 2
+    assert spark.read.parquet(workspace.path("sales_csv_rejects")).count() == 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.jobs import trips as jobs
 from quarry.plans import lakehouse, trip_reports
 from tests.compare import assert_same_rows, duckdb_tables, rows_of_duckdb, rows_of_spark
-from tests.helpers import trip, trips_df
+from tests.helpers import trip, trips_df, write_table
 
 T0 = dt.datetime(2025, 4, 3, 8, 0, 0)
 
@@ -230,3 +231,14 @@ def test_continuous_silver_stream_picks_up_new_files(spark, sf0001, table_dir, w
         query.stop()
     assert first == lakehouse.silver(raw.where("year = 2024")).count()
     assert spark.read.parquet(path).count() == lakehouse.silver(raw).count()
+
+
+def test_a_month_issued_again_without_valid_trips_loses_its_old_rows(spark, workspace, scratch):
+    valid, void = dict(year=2025), dict(year=2025, fare_amount=-3.0)
+    for april in (valid, void):
+        folder = tempfile.mkdtemp(prefix="tables-", dir=scratch)
+        write_table(trips_df(spark, [trip(month="04", **april), trip(month="05", **valid)]), folder, "trip_records")
+        silver = jobs.silver_all_months(spark, folder, workspace=workspace)
+        gold = jobs.gold_month_merge(spark, folder, 2025, "04", workspace=workspace)
+    assert [r.month for r in silver.collect()] == ["05"]
+    assert gold.count() == 0
