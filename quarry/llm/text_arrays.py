@@ -91,19 +91,24 @@ def words(block: Block, separators: np.ndarray = WHITESPACE, fold: np.ndarray |
     gap = np.concatenate([[True], separators[block.data]])
     change = np.flatnonzero(gap[1:] != gap[:-1])
     starts, ends = change[::2], change[1::2]
+    return Words(starts, ends, hash_ranges(block.data, starts, ends, fold), np.searchsorted(starts, block.offsets))
+
+
+def hash_ranges(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the byte ranges ``starts[i]:ends[i]``, which are in order and don't overlap."""
     hashes = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
         base = starts[i]
         j = max(i + 1, int(np.searchsorted(ends, base + BLOCK_BYTES, "right")))
-        data = block.data[base:ends[j - 1]]
+        data = buffer[base:ends[j - 1]]
         up, down = _power_tables(len(data) + 1)
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_WEIGHTS[data if fold is None else fold[data]] * up[:len(data)], out=sums[1:])
         a, b = starts[i:j] - base, ends[i:j] - base
         hashes[i:j] = mix((sums[b] - sums[a]) * down[a])
         i = j
-    return Words(starts, ends, hashes, np.searchsorted(starts, block.offsets))
+    return hashes
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

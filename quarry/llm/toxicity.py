@@ -5,7 +5,7 @@ that mark toxic documents. One weight vector scores a text; ordered thresholds o
 separate the grades, so all grades share their evidence. The prediction is the expected severity,
 the sum over grades of the probability to reach them.
 
-Words come from the labelled documents of the corpus itself, in any language. Fitting reads at
+Words and word stems come from the labelled documents of the corpus itself, in any language. Fitting reads at
 most ``max_labels`` labelled documents; scoring reads every text whole.
 """
 
@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.text_arrays import ASCII_LOWER, NOT_ALPHANUMERIC, iter_blocks, words
+from quarry.llm.text_arrays import ASCII_LOWER, NOT_ALPHANUMERIC, Block, hash_ranges, iter_blocks, mix, words
 
 GRADES = 3
 MAX_LABELS = 20_000
 MAX_FEATURES = 4096
+# Beginnings of longer words are features too: inflected and compound forms of an insult share its stem.
+STEM_BYTES = (4, 6)
 
 
 @dataclass(frozen=True)
@@ -43,9 +45,17 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def _block_words(block):
+def _block_features(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and word beginnings, the row of each, and the number of words per row."""
     found = words(block, NOT_ALPHANUMERIC, ASCII_LOWER)
-    return found, np.repeat(np.arange(len(block)), np.diff(found.bounds))
+    row = np.repeat(np.arange(len(block)), np.diff(found.bounds))
+    hashes, rows = [found.hashes], [row]
+    for size in STEM_BYTES:
+        long = np.flatnonzero(found.ends - found.starts > size)
+        starts = found.starts[long]
+        hashes.append(mix(hash_ranges(block.data, starts, starts + size, ASCII_LOWER) + np.uint64(size)))
+        rows.append(row[long])
+    return np.concatenate(hashes).view(np.int64), np.concatenate(rows), np.diff(found.bounds)
 
 
 def _word_rates(row: np.ndarray, feature: np.ndarray, n_features: int, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,10 +75,10 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             toxic = batch.column(0).to_numpy()
             for block in iter_blocks(batch.column(1)):
-                found, row = _block_words(block)
-                pairs = np.unique(np.stack([found.hashes.view(np.int64), row]), axis=1)
-                is_toxic = toxic[block.first_row + pairs[1]].astype(np.int64)
-                word, at = np.unique(pairs[0], return_inverse=True)
+                hashes, row, _ = _block_features(block)
+                word, at = np.unique(hashes, return_inverse=True)
+                at, row = np.divmod(np.unique(at * np.int64(len(block)) + row), len(block))
+                is_toxic = toxic[block.first_row + row].astype(np.int64)
                 with_it = np.bincount(at, minlength=len(word))
                 in_toxic = np.bincount(at, weights=is_toxic, minlength=len(word)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(in_toxic), pa.array(with_it - in_toxic)], ["word", "toxic", "clean"])
@@ -92,12 +102,11 @@ def _labelled_rates(labelled: DataFrame, features: np.ndarray) -> DataFrame:
     return labelled.select("toxic", "text").mapInArrow(run, "toxic int, features array<int>, rates array<double>")
 
 
-def _rates(block, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    found, row = _block_words(block)
-    hashes = found.hashes.view(np.int64)
+def _rates(block: Block, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    hashes, row, n_words = _block_features(block)
     at = np.minimum(np.searchsorted(features, hashes), max(len(features) - 1, 0))
     known = features[at] == hashes if len(features) else np.zeros(len(hashes), bool)
-    return _word_rates(row[known].astype(np.int64), at[known], len(features), np.diff(found.bounds))
+    return _word_rates(row[known].astype(np.int64), at[known], len(features), n_words)
 
 
 def fit_severity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS, max_features: int = MAX_FEATURES) -> SeverityModel:
