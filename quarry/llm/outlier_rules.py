@@ -28,6 +28,7 @@ FEATURES = {
     "sqrt(n_repeat_words / greatest(n_words, 1))": 0.1,
 }
 GROUP = ["lang", "source"]
+SALTS = 64
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -64,9 +65,17 @@ def chi_square_quantile(share: float, freedom: int) -> float:
     return freedom * (1 - a + NormalDist().inv_cdf(share) * a**0.5) ** 3
 
 
-def _distance(rows: DataFrame, fits: DataFrame, size: int) -> DataFrame:
+def _join_groups(rows: DataFrame, estimates: DataFrame, few: bool) -> DataFrame:
+    """Add its group's estimates to every row; a group with most of the rows stays spread over all tasks."""
+    if few:
+        return rows.join(F.broadcast(estimates), GROUP)
+    salted = estimates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(salted, [*GROUP, "salt"]).drop("salt")
+
+
+def _distance(rows: DataFrame, fits: DataFrame, size: int, few: bool) -> DataFrame:
     """Squared Mahalanobis distance to the group's fit, by forward substitution with its Cholesky factor."""
-    joined = rows.join(fits, GROUP)
+    joined = _join_groups(rows, fits, few)
     for i in range(size):
         joined = joined.withColumn(f"z{i}", (F.col(f"x{i}") - F.col(f"m{i}") - sum((F.col(f"l{i}_{j}") * F.col(f"z{j}") for j in range(i)), F.lit(0.0)))
                                    / F.col(f"l{i}_{i}"))
@@ -86,33 +95,36 @@ def _cholesky(moments: DataFrame, floors: list[float]) -> DataFrame:
     return moments.select(*GROUP, *[f"m{i}" for i in range(size)], *[f"l{i}_{j}" for i in range(size) for j in range(i + 1)])
 
 
-def judge_outliers(stats: DataFrame, subset: float = 0.75, steps: int = 4, confidence: float = 0.999999, min_group: int = 50) -> DataFrame:
+def judge_outliers(stats: DataFrame, subset: float = 0.75, steps: int = 4, confidence: float = 0.999999, min_group: int = 50,
+                   broadcast_groups: int = 100_000) -> DataFrame:
     """Add ``distance`` and ``outlier`` to a table with the columns of :func:`text_statistics`.
 
     ``subset`` is the share of a group that the estimate rests on, ``confidence`` the share of
     normally distributed documents that stays. Groups of fewer than ``min_group`` documents have no
-    outliers. Null languages and sources are groups of their own.
+    outliers. Null languages and sources are groups of their own. The estimates, some twenty numbers
+    a group, are broadcast while there are at most ``broadcast_groups`` groups.
     """
     shared_root(stats.sparkSession)
     floors, size = list(FEATURES.values()), len(FEATURES)
     keyed = stats.select("doc_id", *[F.concat(F.lit("="), c).alias(c) for c in GROUP], *[F.expr(x).alias(f"x{i}") for i, x in enumerate(FEATURES)])
     rows = keyed.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in GROUP], *[f"x{i}" for i in range(size)]).checkpoint()
+    few = rows.select(*GROUP).distinct().count() <= broadcast_groups
     medians = rows.groupBy(*GROUP).agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(size)])
-    spread = (rows.join(medians, GROUP).groupBy(*GROUP, *[f"m{i}" for i in range(size)])
+    spread = (_join_groups(rows, medians, few).groupBy(*GROUP, *[f"m{i}" for i in range(size)])
               .agg(*[(1.4826 * F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5)).alias(f"s{i}") for i in range(size)]))
     fits = spread.select(*GROUP, *[f"m{i}" for i in range(size)],
                          *[(F.sqrt(F.col(f"s{i}") ** 2 + floors[i] ** 2) if i == j else F.lit(0.0)).alias(f"l{i}_{j}")
                            for i in range(size) for j in range(i + 1)]).checkpoint()
     for _ in range(steps):
-        near = _distance(rows, fits, size)
+        near = _distance(rows, fits, size, few)
         reach = near.groupBy(*GROUP).agg(F.percentile_approx("distance", subset).alias("reach"))
-        moments = (near.join(reach, GROUP).where("distance <= reach").groupBy(*GROUP)
+        moments = (_join_groups(near, reach, few).where("distance <= reach").groupBy(*GROUP)
                    .agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(size)],
                         *[F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"c{i}_{j}") for i in range(size) for j in range(i + 1)]))
         fits = _cholesky(moments, floors).checkpoint()
-    final = _distance(rows, fits, size)
+    final = _distance(rows, fits, size, few)
     # The tight subset understates the spread: distances are scaled so that their median is as expected.
     scale = final.groupBy(*GROUP).agg(F.percentile_approx("distance", 0.5).alias("middle"), F.count("*").alias("members"))
     scaled = F.col("distance") * F.least(F.lit(1.0), chi_square_quantile(0.5, size) / F.greatest("middle", F.lit(1e-9)))
-    return (final.join(scale, GROUP)
+    return (_join_groups(final, scale, few)
             .select("doc_id", scaled.alias("distance"), ((scaled > chi_square_quantile(confidence, size)) & (F.col("members") >= min_group)).alias("outlier")))
