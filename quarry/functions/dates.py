@@ -63,10 +63,11 @@ def utc_date_of_millis(millis: str | Column) -> Column:
 def utc_wall_to_instant(wall: str | Column) -> Column:
     """A zone-less timestamp holding UTC wall time as an instant, whatever the session time zone."""
     wall = F.col(wall) if isinstance(wall, str) else wall
-    return F.to_utc_timestamp(wall.cast("timestamp"), F.current_timezone())
+    return F.concat(wall.cast("string"), F.lit("Z")).cast("timestamp")
 
 
 def instant_to_utc_wall(instant: str | Column) -> Column:
     """An instant as zone-less UTC wall time, whatever the session time zone."""
     instant = F.col(instant) if isinstance(instant, str) else instant
-    return F.from_utc_timestamp(instant, F.current_timezone()).cast("timestamp_ntz")
+    seconds = F.unix_micros(instant).cast("decimal(20,0)") / F.lit(1_000_000)
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

@@ -74,8 +74,8 @@ def current_state(spark: SparkSession, data_dir: str, workspace: Workspace | Non
     """
     ws = resolve(spark, data_dir, workspace)
     path = ws.path("student_state")
-    merge_keyed(cdc.state_rows(_events(spark, data_dir)), path, ["id"], F.col("version"), buckets=16)
-    return cdc.live_rows(read_keyed(spark, path, STATE_SCHEMA))
+    merge_keyed(cdc.state_rows(_events(spark, data_dir)), path, ["id"], "version")
+    return cdc.live_rows(read_keyed(spark, path, STATE_SCHEMA, ["id"], "version"))
 
 
 def state_at_time(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS_OF_MS) -> DataFrame:
@@ -107,10 +107,7 @@ def stream_current_state(spark: SparkSession, data_dir: str, workspace: Workspac
     ws = resolve(spark, data_dir, workspace)
     path = ws.path("student_state_stream")
     cdc_streams.maintain_state(stream_messages(stream_session(spark), _topic(data_dir)), path, ws.checkpoint("student_state"))
-    state = read_keyed(spark, path, STATE_SCHEMA)
-    if state is None:
-        state = spark.createDataFrame([], STATE_SCHEMA)
-    return cdc.live_rows(state)
+    return cdc.live_rows(read_keyed(spark, path, STATE_SCHEMA, ["id"], "version"))
 
 
 def change_log_from_snapshots(spark: SparkSession, data_dir: str, old_snapshot: int = 1, new_snapshot: int = 2,

@@ -68,17 +68,21 @@ def source_load(spark: SparkSession, data_dir: str, workspace: Workspace | None
 
 
 def model_tests(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
-                fail_on_error: bool = False, workspace: Workspace | None = None) -> DataFrame:
-    """Build the models, run the seven tests and write the report to table inflation_tests.
+                workspace: Workspace | None = None) -> DataFrame:
+    """The scheduled test run: like :func:`model_test_report`, but it fails when any test fails.
 
-    With ``fail_on_error`` the run raises :class:`~quarry.operators.quality.DataTestFailure`
-    after writing the report when any test failed.
+    It raises :class:`~quarry.operators.quality.DataTestFailure` once the report is written.
     """
+    return raise_on_failures(model_test_report(spark, data_dir, as_of, workspace))
+
+
+def model_test_report(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
+                      workspace: Workspace | None = None) -> DataFrame:
+    """Build the models, run the seven tests and write the report to table inflation_tests."""
     ws = resolve(spark, data_dir, workspace)
     m = build_models(spark, data_dir, as_of)
-    report = replace_table(inf.model_tests(m["stg_countries"], m["stg_inflation"],
-                                           m["dwh_countries"], m["dwh_inflation"]), ws, "inflation_tests")
-    return raise_on_failures(report) if fail_on_error else report
+    return replace_table(inf.model_tests(m["stg_countries"], m["stg_inflation"],
+                                         m["dwh_countries"], m["dwh_inflation"]), ws, "inflation_tests")
 
 
 def duplicate_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +117,8 @@ def quality_report(spark: SparkSession, data_dir: str, year: int = lakehouse.DEF
                    month: str = lakehouse.DEFAULT_MONTH, as_of: dt.datetime | None = None,
                    workspace: Workspace | None = None) -> DataFrame:
     """Both projects' tests in one report: suite, test_name, failures, passed."""
-    ws = resolve(spark, data_dir, workspace)
-    inflation = model_tests(spark, data_dir, as_of, workspace=ws).select(
+    inflation = model_test_report(spark, data_dir, as_of, workspace).select(
         F.lit("inflation").alias("suite"), "test_name", "failures")
-    trips = run_trip_tests(spark, data_dir, year, month, ws).select(
+    trips = run_trip_tests(spark, data_dir, year, month).select(
         F.lit("trips").alias("suite"), "test_name", "failures")
     return inflation.unionByName(trips).withColumn("passed", F.col("failures") == 0)

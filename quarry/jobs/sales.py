@@ -25,8 +25,12 @@ CSV_OPTIONS = {
 }
 
 
-def _bound(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales.bind_lines(read_table(spark, data_dir, LINES))
+def _bound(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    lines = read_table(spark, data_dir, LINES)
+    headers = sales.header_positions(lines)
+    path = resolve(spark, data_dir, workspace).path(f"sales_csv_headers/run-{uuid.uuid4().hex}")
+    headers.write.parquet(path)
+    return sales.bind_lines(lines, spark.read.schema(headers.schema).parquet(path))
 
 
 def write_clean_csv(bound: DataFrame, path: str) -> None:
@@ -55,7 +59,7 @@ def export_csv(spark: SparkSession, data_dir: str, workspace: Workspace | None =
     """Write every sales file again with underscore headers to a new path; returns what was written."""
     ws = resolve(spark, data_dir, workspace)
     path = _new_export(ws)
-    write_clean_csv(_bound(spark, data_dir), path)
+    write_clean_csv(_bound(spark, data_dir, ws), path)
     return read_clean_csv(spark, path)
 
 
@@ -67,7 +71,8 @@ def load_sales(spark: SparkSession, data_dir: str, workspace: Workspace | None =
     that cannot be loaded are appended to ``sales_csv_rejects``. Returns the rows this run appended.
     """
     ws = resolve(spark, data_dir, workspace)
-    bound = _bound(spark, data_dir)
+    # Parsed once: the good and the bad lines are both taken from the stored result.
+    bound = _bound(spark, data_dir, ws).checkpoint()
     path = _new_export(ws)
     write_clean_csv(bound, path)
     append_table(sales.rejects(bound), ws, "sales_csv_rejects")
@@ -84,7 +89,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, workspace: Workspace
     history that :func:`load_sales` appends to.
     """
     ws = resolve(spark, data_dir, workspace)
-    return replace_table(sales.rejects(_bound(spark, data_dir)), ws, "sales_csv_unloadable")
+    return replace_table(sales.rejects(_bound(spark, data_dir, ws)), ws, "sales_csv_unloadable")
 
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from quarry.sinks.tables import publish_view, read_back, replace_partition, repl
 from quarry.sources.tables import read_if_exists, read_table, read_trips, table_path
 from quarry.sources.topics import Topic
 from quarry.streaming.runner import stream_files, stream_session
-from quarry.streaming.trips import append_silver, maintain_gold
+from quarry.streaming.trips import NEWEST_BATCH, append_silver, maintain_gold
 
 TRIPS = "trip_records"
 Y, M = lakehouse.DEFAULT_YEAR, lakehouse.DEFAULT_MONTH
@@ -49,11 +49,15 @@ def publish_gold(spark: SparkSession, data_dir: str, year: int = Y, month: str =
     return publish_view(lakehouse.gold(silver), "gold_trips")
 
 
+def _silver_month(spark: SparkSession, data_dir: str, year: int, month: str, silver: DataFrame | None) -> DataFrame:
+    """The silver trips to test: the given table, else those of the month, computed from the scan and not stored."""
+    return silver if silver is not None else lakehouse.silver(lakehouse.bronze(_trips(spark, data_dir, year, month), year, month))
+
+
 def run_trip_tests(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
-                   workspace: Workspace | None = None) -> DataFrame:
-    """The four silver tests of the month: test_name, failures, status."""
-    silver = build_silver(spark, data_dir, year, month, workspace)
-    return lakehouse.trip_tests(silver)
+                   silver: DataFrame | None = None) -> DataFrame:
+    """The four silver tests of the month, or of the given silver table: test_name, failures, status."""
+    return lakehouse.trip_tests(_silver_month(spark, data_dir, year, month, silver))
 
 
 def month_build(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
@@ -70,33 +74,33 @@ def month_build(spark: SparkSession, data_dir: str, year: int = Y, month: str =
     return gold
 
 
-def _failing(spark: SparkSession, data_dir: str, year: int, month: str, workspace: Workspace | None,
+def _failing(spark: SparkSession, data_dir: str, year: int, month: str, silver: DataFrame | None,
              test: str) -> DataFrame:
-    return lakehouse.failing_trips(build_silver(spark, data_dir, year, month, workspace), test)
+    return lakehouse.failing_trips(_silver_month(spark, data_dir, year, month, silver), test)
 
 
 def positive_fare_failures(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
-                           workspace: Workspace | None = None) -> DataFrame:
+                           silver: DataFrame | None = None) -> DataFrame:
     """Silver trips of the month whose fare is not positive (empty for a correct silver)."""
-    return _failing(spark, data_dir, year, month, workspace, "search_0_fare_amount")
+    return _failing(spark, data_dir, year, month, silver, "search_0_fare_amount")
 
 
 def positive_distance_failures(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
-                               workspace: Workspace | None = None) -> DataFrame:
+                               silver: DataFrame | None = None) -> DataFrame:
     """Silver trips of the month whose distance is not positive (empty for a correct silver)."""
-    return _failing(spark, data_dir, year, month, workspace, "search_0_trip_distance")
+    return _failing(spark, data_dir, year, month, silver, "search_0_trip_distance")
 
 
 def passenger_count_failures(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
-                             workspace: Workspace | None = None) -> DataFrame:
+                             silver: DataFrame | None = None) -> DataFrame:
     """The passenger-count test, whose predicate has always checked trip distance."""
-    return _failing(spark, data_dir, year, month, workspace, "search_0_passenger_count")
+    return _failing(spark, data_dir, year, month, silver, "search_0_passenger_count")
 
 
 def time_order_failures(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,
-                        workspace: Workspace | None = None) -> DataFrame:
+                        silver: DataFrame | None = None) -> DataFrame:
     """Silver trips of the month whose drop-off precedes the pick-up (equal times pass)."""
-    return _failing(spark, data_dir, year, month, workspace, "search_tpep_dropoff_datetime_diff")
+    return _failing(spark, data_dir, year, month, silver, "search_tpep_dropoff_datetime_diff")
 
 
 def gold_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +218,4 @@ def stream_gold(spark: SparkSession, data_dir: str, workspace: Workspace | None
     maintain_gold(_trip_stream(spark, data_dir), path, ws.checkpoint("gold_trips_stream"))
     schema = lakehouse.gold_totals(lakehouse.silver(_trips(spark, data_dir))).withColumn(
         "_batch", F.lit(0)).schema
-    table = read_keyed(spark, path, schema)
-    if table is None:
-        table = spark.createDataFrame([], schema)
-    return table.select(*GOLD_KEYS, *GOLD_MEASURES)
+    return read_keyed(spark, path, schema, GOLD_KEYS, NEWEST_BATCH).select(*GOLD_KEYS, *GOLD_MEASURES)

@@ -4,9 +4,8 @@ Input is the files' text, one row per physical line. Each file's header (line 1)
 into names, the twelve spaced names get underscores, and each column's position is found
 once per file; every data line is joined to its file's positions, so values bind by name
 even when a file orders its columns differently.
-The join is on the file name; the header side is one short row per file. Adaptive
-execution broadcasts it when small and splits a file with very many lines across tasks
-when it is skewed.
+The join is on the file name. Jobs store the positions, one short row per file, before the join:
+Spark then knows how small they are and broadcasts them, so the text lines need no shuffle.
 """
 
 from __future__ import annotations
@@ -34,19 +33,22 @@ def clean_header(header: Column) -> Column:
                        .otherwise(h))
 
 
-def bind_lines(lines: DataFrame) -> DataFrame:
+def header_positions(lines: DataFrame) -> DataFrame:
+    """Per file: how many columns its header has, and where each of the 14 sales columns stands."""
+    cleaned = clean_header(F.col("header"))
+    return parse_lines(lines)[0].select("file_name", F.size(cleaned).alias("_width"),
+                                        *[F.array_position(cleaned, F.lit(c)).cast("int").alias(f"_pos_{c}") for c in SALES_COLUMNS])
+
+
+def bind_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every non-empty data line with its fields bound by header name (text) and its checks.
 
+    ``headers`` holds the :func:`header_positions` of the files.
+
     Columns: file_name, line_no, line, the 14 sales columns as text, ``field_count_ok``
     and ``numbers_ok``.
     """
-    headers, records = parse_lines(lines)
-    # Column positions are computed once per file, on the small header side of the join.
-    cleaned = clean_header(F.col("header"))
-    headers = headers.select("file_name", F.size(cleaned).alias("_width"),
-                             *[F.array_position(cleaned, F.lit(c)).cast("int").alias(f"_pos_{c}")
-                               for c in SALES_COLUMNS])
-    bound = records.join(headers, "file_name")
+    bound = parse_lines(lines)[1].join(headers, "file_name")
     values = [F.when(F.col(f"_pos_{c}") > 0, F.get(F.col("fields"), F.col(f"_pos_{c}") - 1)).alias(c)
               for c in SALES_COLUMNS]
     rows = bound.select("file_name", "line_no", "line",

@@ -52,11 +52,3 @@ def parse_lines(lines: DataFrame, file_col: str = "file_name", line_no_col: str
     records = cleaned.where((F.col("line_no") > 1) & (F.col("_text") != "")).select(
         "file_name", "line_no", "line", split_fields("_text").alias("fields"))
     return headers, records
-
-
-def field_by_name(fields: str | Column, header: str | Column, name: str) -> Column:
-    """The value of column ``name`` in a record, located by its position in the header."""
-    fields = F.col(fields) if isinstance(fields, str) else fields
-    header = F.col(header) if isinstance(header, str) else header
-    position = F.array_position(header, F.lit(name)).cast("int")
-    return F.when(position > 0, F.get(fields, position - 1))

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.functions.dates import instant_to_utc_wall
 from quarry.schemas import MESSAGE_SCHEMA
 
 # File streams read every file that arrives, however old its modification time: Spark's
@@ -47,11 +48,16 @@ class Topic:
         return cls(folder=path, max_files_per_trigger=max_files_per_trigger)
 
 
+def utc_wall_times(messages: DataFrame) -> DataFrame:
+    """A live topic's instants as zone-less UTC time, which is what landed messages hold."""
+    return messages.withColumn("timestamp", instant_to_utc_wall("timestamp"))
+
+
 def read_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     """All messages of the topic as a batch DataFrame, earliest offset first."""
     if topic.kafka_options:
-        return (spark.read.format("kafka").options(**topic.kafka_options)
-                .option("startingOffsets", "earliest").load())
+        return utc_wall_times(spark.read.format("kafka").options(**topic.kafka_options)
+                              .option("startingOffsets", "earliest").load())
     reader = spark.read.schema(MESSAGE_SCHEMA)
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
@@ -61,8 +67,8 @@ def read_messages(spark: SparkSession, topic: Topic) -> DataFrame:
 def stream_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     """The topic as a stream, starting from the earliest offset."""
     if topic.kafka_options:
-        return (spark.readStream.format("kafka").options(**topic.kafka_options)
-                .option("startingOffsets", "earliest").load())
+        return utc_wall_times(spark.readStream.format("kafka").options(**topic.kafka_options)
+                              .option("startingOffsets", "earliest").load())
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", KEEP_EVERY_FILE)
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quarry.operators.keyed import merge_keyed
 from quarry.plans import cdc
@@ -23,7 +22,7 @@ def land_raw(messages: DataFrame, table_path: str, checkpoint: str, topic: str =
 
 
 def maintain_state(messages: DataFrame, table_path: str, checkpoint: str, topic: str = cdc.STUDENT_TOPIC,
-                   buckets: int = 16, available_now: bool = True):
+                   available_now: bool = True):
     """Merge each micro-batch's changes into the keyed state table.
 
     Per id the event with the greatest (ts_ms, offset) wins against both the batch and
@@ -33,6 +32,6 @@ def maintain_state(messages: DataFrame, table_path: str, checkpoint: str, topic:
     events = cdc.student_events(messages, topic)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(cdc.state_rows(batch), table_path, ["id"], F.col("version"), buckets)
+        merge_keyed(cdc.state_rows(batch), table_path, ["id"], "version")
 
     return run_available(events.writeStream.foreachBatch(upsert), checkpoint, available_now)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from quarry.sources.tables import read_if_exists
 from quarry.sources.topics import KEEP_EVERY_FILE
 
 
@@ -20,6 +21,17 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType, glob: s
     return reader.parquet(folder)
 
 
+def require_own_checkpoint(spark: SparkSession, table_path: str, checkpoint: str) -> None:
+    """Refuse to start a stream anew over a table whose rows carry batch numbers.
+
+    A new checkpoint counts batches from 0 again, so its rows would lose against the stored ones
+    or replace those of other messages.
+    """
+    anything = T.StructType()
+    if read_if_exists(spark, table_path, anything) is not None and read_if_exists(spark, f"{checkpoint}/metadata", anything) is None:
+        raise ValueError(f"{table_path} was filled by a stream with another checkpoint than {checkpoint}; use that one or a new table")
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str, available_now: bool = True):
     """Start the query with ``checkpoint``; with ``available_now`` process all input, then stop.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from quarry.operators.keyed import merge_keyed
 from quarry.plans import lakehouse
 from quarry.schemas import GOLD_KEYS
-from quarry.streaming.runner import run_available
+from quarry.streaming.runner import require_own_checkpoint, run_available
+
+NEWEST_BATCH = "_batch"  # the order of the keyed gold table
 
 
 def append_silver(trips_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
@@ -21,19 +23,18 @@ def append_silver(trips_stream: DataFrame, table_path: str, checkpoint: str, ava
     return run_available(writer, checkpoint, available_now)
 
 
-def maintain_gold(trips_stream: DataFrame, table_path: str, checkpoint: str, buckets: int = 16,
-                  available_now: bool = True):
+def maintain_gold(trips_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Keep gold totals current in a keyed table.
 
     The streaming aggregate keeps one state row per gold key (checkpointed) and emits the
     keys a batch changed; they replace the stored rows, newest batch winning. No watermark
     is set, so late rows always count.
     """
+    require_own_checkpoint(trips_stream.sparkSession, table_path, checkpoint)
     totals = lakehouse.gold_totals(lakehouse.silver(trips_stream))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch.withColumn("_batch", F.lit(batch_id)), table_path, GOLD_KEYS,
-                    F.col("_batch"), buckets)
+        merge_keyed(batch.withColumn("_batch", F.lit(batch_id)), table_path, GOLD_KEYS, NEWEST_BATCH)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     return run_available(writer, checkpoint, available_now)

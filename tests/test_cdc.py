@@ -79,7 +79,7 @@ def test_streamed_state_equals_batch_state_and_survives_restart(spark, table_dir
         messages_df(spark, batch).coalesce(1).write.parquet(f"{folder}/b{i}")
         streams.maintain_state(stream_messages(spark, topic), path, ck)
     streams.maintain_state(stream_messages(spark, topic), path, ck)
-    state = cdc.live_rows(read_keyed(spark, path, jobs.STATE_SCHEMA))
+    state = cdc.live_rows(read_keyed(spark, path, jobs.STATE_SCHEMA, ["id"], "version"))
     assert {(r.id, r.name) for r in state.collect()} == {(1, "a2")}
 
 

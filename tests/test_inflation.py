@@ -64,13 +64,13 @@ def test_latest_by_country_takes_largest_rate_of_latest_year(spark):
 def test_tests_report_and_failing_run(spark, table_dir, workspace):
     rows = [obs("AAA", "Aland", 2000, 1.0), obs("AAA", "ALAND", 2001, 1.0), obs("BBB", "Bel", 2000, 2.0)]
     write_table(spark.createDataFrame(rows, INFLATION_SCHEMA), table_dir, "inflation_observations")
-    report = {r.test_name: (r.model, r.failures, r.status) for r in jobs.model_tests(spark, table_dir, AS_OF,
-                                                                                     workspace=workspace).collect()}
+    report = {r.test_name: (r.model, r.failures, r.status) for r in jobs.model_test_report(spark, table_dir, AS_OF,
+                                                                                           workspace=workspace).collect()}
     assert len(report) == 7
     assert report["unique_stg_countries_country_code"] == ("stg_countries", 1, "fail")
     assert report["unique_combination_dwh_inflation"][1:] == (0, "pass")
     with pytest.raises(DataTestFailure):
-        jobs.model_tests(spark, table_dir, AS_OF, fail_on_error=True, workspace=workspace)
+        jobs.model_tests(spark, table_dir, AS_OF, workspace=workspace)
 
 
 def test_source_load_is_stored_sorted(spark, sf0001, workspace):
@@ -95,7 +95,7 @@ def test_quality_report_has_eleven_rows(spark, sf0001, workspace):
 
 CASES = [
     (jobs.stg_countries, inf.STG_COUNTRIES_SQL), (jobs.stg_inflation, inf.STG_INFLATION_SQL),
-    (jobs.model_tests, inf.INFLATION_TESTS_SQL), (jobs.duplicate_codes, inf.DQ_UNIQUE_SQL),
+    (jobs.model_test_report, inf.INFLATION_TESTS_SQL), (jobs.duplicate_codes, inf.DQ_UNIQUE_SQL),
     (jobs.zero_sentinel, inf.DQ_ZERO_SENTINEL_SQL), (jobs.latest_by_country, inf.INFLATION_LATEST_BY_COUNTRY_SQL),
     (jobs.region_year_avg, inf.INFLATION_REGION_YEAR_AVG_SQL), (jobs.year_over_year, inf.INFLATION_YOY_CHANGE_SQL),
     (jobs.countries_without_data, inf.COUNTRIES_WITHOUT_DATA_SQL),

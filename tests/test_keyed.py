@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import quality
-from quarry.operators.keyed import merge_keyed, read_keyed
+from quarry.operators.keyed import compact_keyed, merge_keyed, read_keyed
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType()),
                        T.StructField("ver", T.LongType())])
@@ -14,13 +14,12 @@ SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.
 
 def test_greatest_order_wins_and_replay_is_idempotent(spark, workspace):
     path = workspace.path("kv")
-    merge_keyed(spark.createDataFrame([("a", "1", 1), ("b", "1", 1), (None, "n1", 1)], SCHEMA), path, ["k"],
-                F.col("ver"), buckets=4)
+    merge_keyed(spark.createDataFrame([("a", "1", 1), ("b", "1", 1), (None, "n1", 1)], SCHEMA), path, ["k"], "ver")
     batch = spark.createDataFrame([("a", "2", 2), ("b", "0", 0), ("a", "3", 3), (None, "n2", 2)], SCHEMA)
-    merge_keyed(batch, path, ["k"], F.col("ver"), buckets=4)
-    once = sorted(map(tuple, read_keyed(spark, path, SCHEMA).collect()), key=str)
-    merge_keyed(batch, path, ["k"], F.col("ver"), buckets=4)
-    twice = sorted(map(tuple, read_keyed(spark, path, SCHEMA).collect()), key=str)
+    merge_keyed(batch, path, ["k"], "ver")
+    once = sorted(map(tuple, read_keyed(spark, path, SCHEMA, ["k"], "ver").collect()), key=str)
+    merge_keyed(batch, path, ["k"], "ver")
+    twice = sorted(map(tuple, read_keyed(spark, path, SCHEMA, ["k"], "ver").collect()), key=str)
     assert once == twice == sorted([("a", "3", 3), ("b", "1", 1), (None, "n2", 2)], key=str)
 
 
@@ -47,7 +46,43 @@ def test_new_keys_check_refuses_repeats_and_stored_keys(spark):
 def test_hot_key_in_one_batch(spark, workspace):
     path = workspace.path("hot")
     rows = [("hot", str(i), i) for i in range(5000)] + [("cold", "c", 1)]
-    merge_keyed(spark.createDataFrame(rows, SCHEMA), path, ["k"], F.col("ver"), buckets=4)
-    assert sorted(map(tuple, read_keyed(spark, path, SCHEMA).collect())) == [("cold", "c", 1), ("hot", "4999", 4999)]
+    merge_keyed(spark.createDataFrame(rows, SCHEMA), path, ["k"], "ver")
+    assert sorted(map(tuple, read_keyed(spark, path, SCHEMA, ["k"], "ver").collect())) == [("cold", "c", 1), ("hot", "4999", 4999)]
     files = spark.read.parquet(path).selectExpr("input_file_name() AS f").distinct().count()
     assert files <= 4
+
+
+def test_interrupted_write_loses_nothing(spark, workspace):
+    """One task of a merge fails; its batch then comes again, after a part of it has been stored."""
+    import pytest
+
+    path = workspace.path("interrupted")
+    merge_keyed(spark.createDataFrame([("a", "1", 1), ("b", "1", 1)], SCHEMA), path, ["k"], "ver")
+    batch = spark.createDataFrame([("a", "2", 2), ("c", "2", 2)], SCHEMA)
+    failing = batch.withColumn("v", F.when(F.col("k") == "c", F.raise_error(F.lit("the task is lost"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="the task is lost"):
+        merge_keyed(failing, path, ["k"], "ver")
+
+    def rows():
+        return sorted(map(tuple, read_keyed(spark, path, SCHEMA, ["k"], "ver").collect()))
+
+    assert rows() == [("a", "1", 1), ("b", "1", 1)]
+    merge_keyed(batch.where("k = 'a'"), path, ["k"], "ver")
+    merge_keyed(batch, path, ["k"], "ver")
+    assert rows() == [("a", "2", 2), ("b", "1", 1), ("c", "2", 2)]
+    compact_keyed(spark, path, workspace.path("compacted"), SCHEMA, ["k"], "ver")
+    assert sorted(map(tuple, spark.read.parquet(workspace.path("compacted")).collect())) == rows()
+
+
+def test_new_checkpoint_over_a_filled_table_is_refused(spark, workspace):
+    import pytest
+
+    from quarry.streaming.runner import require_own_checkpoint
+
+    path, checkpoint = workspace.path("totals"), workspace.checkpoint("totals")
+    require_own_checkpoint(spark, path, checkpoint)
+    spark.range(1).write.parquet(path)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        require_own_checkpoint(spark, path, checkpoint)
+    spark.range(1).write.parquet(f"{checkpoint}/metadata")
+    require_own_checkpoint(spark, path, checkpoint)

@@ -129,3 +129,14 @@ def test_two_loads_store_every_line_once_and_keep_both_rejects(spark, workspace,
         jobs.load_sales(spark, folder, workspace=workspace)
     assert spark.read.parquet(workspace.path("sales")).count() == 2
     assert spark.read.parquet(workspace.path("sales_csv_rejects")).count() == 2
+
+
+def test_text_lines_are_not_shuffled_to_meet_their_headers(spark, sf001, workspace):
+    """The threshold lies between the stored headers and the text lines."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "25000")
+    try:
+        plan = jobs._bound(spark, sf001, workspace)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan

@@ -64,6 +64,6 @@ def test_state_merge_replayed_after_crash_is_unchanged(spark, sf0001, workspace,
         cdc_streams.maintain_state(stream_messages(spark, topic), path, ck)
     monkeypatch.undo()
     cdc_streams.maintain_state(stream_messages(spark, topic), path, ck)
-    streamed = {tuple(r) for r in cdc.live_rows(read_keyed(spark, path, cdc_jobs.STATE_SCHEMA)).collect()}
+    streamed = {tuple(r) for r in cdc.live_rows(read_keyed(spark, path, cdc_jobs.STATE_SCHEMA, ["id"], "version")).collect()}
     batch = {tuple(r) for r in cdc_jobs.state_at_time(spark, sf0001, as_of_ms=2**62).collect()}
     assert streamed == batch

@@ -45,6 +45,19 @@ def test_time_order_reports_only_strictly_earlier_dropoff(spark):
                       "search_0_passenger_count": 0, "search_tpep_dropoff_datetime_diff": 1}
 
 
+def test_each_trip_test_reports_its_rows(spark, sf0001):
+    """A silver table that holds invalid trips, as a faulty load would leave it (rows made up for the test)."""
+    good = trip()
+    silver = lakehouse.silver(trips_df(spark, [good]))
+    for fare, distance in ((0.0, 2.5), (12.0, -1.0)):
+        silver = silver.unionByName(lakehouse.silver(trips_df(spark, [good])).withColumns({"fare_amount": F.lit(fare), "trip_distance": F.lit(distance)}))
+    assert [r.fare_amount for r in jobs.positive_fare_failures(spark, sf0001, silver=silver).collect()] == [0.0]
+    for check in (jobs.positive_distance_failures, jobs.passenger_count_failures):
+        assert [r.trip_distance for r in check(spark, sf0001, silver=silver).collect()] == [-1.0]
+    assert {r.test_name for r in jobs.run_trip_tests(spark, sf0001, silver=silver).where("failures = 1").collect()} == {
+        "search_0_fare_amount", "search_0_trip_distance", "search_0_passenger_count"}
+
+
 def test_gold_null_key_group_and_all_null_tips(spark):
     rows = [trip(payment_type=None, tip_amount=None), trip(payment_type=None, tip_amount=None, fare_amount=30.0),
             trip(payment_type=1, tip_amount=1.0)]
@@ -127,10 +140,10 @@ CASES = [
     (jobs.build_bronze, lakehouse.BRONZE_TRIPS_SQL, True),
     (jobs.build_silver, lakehouse.SILVER_TRIPS_SQL, True),
     (jobs.publish_gold, lakehouse.GOLD_TRIPS_SQL, True),
-    (jobs.run_trip_tests, lakehouse.TRIPS_TESTS_SQL, True),
+    (jobs.run_trip_tests, lakehouse.TRIPS_TESTS_SQL, False),
     (jobs.gold_by_month, lakehouse.GOLD_TRIPS_BY_MONTH_SQL, False),
     (jobs.quarantine_rejects, lakehouse.TRIPS_REJECTS_SQL, True),
-    (jobs.time_order_failures, lakehouse.DQ_TIME_ORDER_SQL, True),
+    (jobs.time_order_failures, lakehouse.DQ_TIME_ORDER_SQL, False),
     (jobs.late_trips, trip_reports.DQ_LATE_TRIPS_SQL, False),
     (jobs.exact_duplicates, trip_reports.TRIPS_EXACT_DUPLICATES_SQL, False),
     (jobs.month_profile, trip_reports.TRIP_MONTH_PROFILE_SQL, False),
@@ -160,7 +173,7 @@ def test_top_pickups_match_sql(spark, odd):
 
 def test_trip_streams_resume_without_loss_or_repeats(spark, sf0001, table_dir, workspace):
     from quarry.operators.keyed import read_keyed
-    from quarry.schemas import TRIP_SCHEMA
+    from quarry.schemas import GOLD_KEYS, TRIP_SCHEMA
     from quarry.streaming import trips as streams
     from quarry.streaming.runner import stream_files
 
@@ -185,7 +198,7 @@ def test_trip_streams_resume_without_loss_or_repeats(spark, sf0001, table_dir, w
     expected = lakehouse.silver(raw)
     assert silver.exceptAll(expected).isEmpty() and expected.exceptAll(silver).isEmpty()
     gold_schema = lakehouse.gold_totals(expected).withColumn("_batch", F.lit(0)).schema
-    gold = read_keyed(spark, gold_path, gold_schema).drop("_batch")
+    gold = read_keyed(spark, gold_path, gold_schema, GOLD_KEYS, streams.NEWEST_BATCH).drop("_batch")
     assert_same_rows(rows_of_spark(gold), rows_of_spark(lakehouse.gold_totals(expected)))
 
 

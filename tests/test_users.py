@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.jobs import users as jobs
+from quarry.operators.keyed import read_keyed
 from quarry.plans import users
 from quarry.schemas import FLAT_USER_COLUMNS
 from quarry.functions.dates import parse_iso_instant
@@ -34,6 +35,10 @@ PERSON = {
 }
 
 
+def first_messages(spark, path):
+    return read_keyed(spark, path, spark.read.parquet(path).schema, ["id"], streams.FIRST_MESSAGE)
+
+
 def responses(spark, rows):
     return spark.createDataFrame([(i, dt.datetime(2025, 1, 1), s, b) for i, (s, b) in enumerate(rows)],
                                  "response_id bigint, fetched_at timestamp_ntz, status int, body string")
@@ -144,7 +149,7 @@ def test_dedup_keeps_smallest_offset_across_batches(spark, table_dir, workspace)
                         message({"id": "a", "first_name": "other"}, partition=0, offset=4),
                         message({"first_name": "anon"}, partition=0, offset=5)]).write.parquet(f"{folder}/p1")
     streams.first_per_id(stream_messages(spark, topic), path, ck)
-    rows = {r.id: r.first_name for r in spark.read.parquet(path).collect()}
+    rows = {r.id: r.first_name for r in first_messages(spark, path).collect()}
     assert rows == {"A": "early", "a": "other"}
 
 
@@ -220,7 +225,7 @@ def test_dedup_orders_by_partition_then_offset(spark, table_dir, workspace):
     messages_df(spark, [message({"id": "A", "first_name": "p0"}, partition=0, offset=7),
                         message({"id": "A", "first_name": "p2"}, partition=2, offset=0)]).write.parquet(f"{folder}/b")
     streams.first_per_id(stream_messages(spark, topic), path, ck)
-    assert [(r.id, r.first_name) for r in spark.read.parquet(path).collect()] == [("A", "p0")]
+    assert [(r.id, r.first_name) for r in first_messages(spark, path).collect()] == [("A", "p0")]
 
 
 def test_only_one_whole_json_value_counts(spark):
@@ -244,3 +249,20 @@ def test_a_second_run_keeps_earlier_quarantined_users(spark, workspace, table_di
         jobs.enrich_users(spark, table_dir, workspace=workspace)
     assert spark.read.parquet(workspace.path("users_dob_rejects")).count() == 2
     assert spark.read.parquet(workspace.path("users")).count() == 2
+
+
+def test_live_message_times_become_utc_whatever_the_session_zone(spark):
+    from quarry.functions.dates import utc_wall_to_instant
+    from quarry.sources.topics import utc_wall_times
+
+    # 02:30 UTC on this day is a wall time that clocks in Los Angeles skip.
+    seconds = 1710037800
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        live = utc_wall_times(spark.range(1).select(F.timestamp_seconds(F.lit(seconds)).alias("timestamp")))
+        row = live.select(F.col("timestamp").cast("string").alias("wall"), F.unix_seconds(utc_wall_to_instant("timestamp")).alias("back")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert live.schema["timestamp"].dataType.typeName() == "timestamp_ntz"
+    assert (row.wall, row.back) == ("2024-03-10 02:30:00", seconds)
