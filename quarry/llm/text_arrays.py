@@ -120,3 +120,12 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = out * np.uint64(_BASE) + hashes[k:k + n]
     return mix(out)
+
+
+def gather_ranges(pool: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The ranges ``pool[starts[w]:starts[w] + sizes[w]]`` for every w in ``which``, one after another."""
+    own = sizes[which]
+    ends = np.cumsum(own)
+    at = np.repeat(starts[which] - (ends - own), own)
+    at += np.arange(len(at))
+    return pool[at]

@@ -13,11 +13,17 @@ import re
 import unicodedata
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 300_000
+from quarry.llm.text_arrays import gather_ranges
+
+REMEMBERED_WORDS = 1_000_000
 # A space or line break amid or at the end of other white space may share a token with it.
-_SHARED_SPACE, _SHARED_BREAK = re.compile(r"(?<=\s) (?=\s|\Z)"), re.compile(r"(?<=\s)\n(?=\s|\Z)")
+_SPACES = r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_SHARED_SPACE = rf"\x00|[{_SPACES}][ \n](?:[{_SPACES}]|\z)"
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
@@ -88,15 +94,29 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens added."""
-        split = []
-        for text in texts:
-            if "\0" in text or _SHARED_SPACE.search(text) or _SHARED_BREAK.search(text):
-                split.append(_CHUNK.findall(text))
-            else:  # every word but the first keeps the space or line break before it
-                split.append(text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0"))
-        self._recall(set().union(*split))
-        ids = self._new.__getitem__
-        return [b"".join(map(ids, chunks)) for chunks in split]
+        column = pa.array(texts, pa.large_string())
+        shared = pc.match_substring_regex(column, _SHARED_SPACE)
+        whole = iter(self._encode_words(column.filter(pc.invert(shared))))
+        return [self._encode_chunks(_CHUNK.findall(text)) if alone else next(whole) for text, alone in zip(texts, shared.to_pylist())]
+
+    def _encode_chunks(self, chunks: list[str]) -> bytes:
+        self._recall(set(chunks))
+        return b"".join(map(self._new.__getitem__, chunks))
+
+    def _encode_words(self, texts: pa.Array) -> list[bytes]:
+        """Texts in which every word but the first keeps the one space or line break before it."""
+        # Cut at spaces only: a leading zero marks a text's first word, and line breaks stay with their words.
+        marked = pc.binary_join_element_wise(*[pa.scalar(x, pa.large_string()) if x is not texts else x for x in ("\0", texts, "")])
+        split = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
+        words = split.flatten().dictionary_encode()
+        chunks = [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in words.dictionary.to_pylist()]
+        self._recall(set(chunks))
+        known = [self._new[chunk] for chunk in chunks]
+        sizes = np.array([len(ids) // 4 for ids in known], np.int64)
+        which = words.indices.to_numpy()
+        ids = gather_ranges(np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes, sizes, which)
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=4)
@@ -105,7 +125,7 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def text_groups(texts: list[str | None], chars: int = 1 << 21):
+def text_groups(texts: list[str | None], chars: int = 1 << 22):
     """Consecutive texts (null: empty) in groups of about ``chars`` characters; no text is split."""
     group, size = [], 0
     for text in texts:
