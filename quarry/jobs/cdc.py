@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from quarry.functions.dates import UTC, epoch_millis
 from quarry.operators.keyed import merge_keyed, read_keyed
 from quarry.plans import cdc
+from quarry.plans.cdc_history import history
 from quarry.session import Workspace, resolve
 from quarry.sinks.tables import append_table
 from quarry.sources.tables import read_table
@@ -83,6 +84,11 @@ def state_at_time(spark: SparkSession, data_dir: str, as_of_ms: int = DEFAULT_AS
     return cdc.state_at(_events(spark, data_dir), as_of_ms)
 
 
+def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each student has been in, with the time span in which it held."""
+    return history(_events(spark, data_dir))
+
+
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of change events and ids per operation."""
     return cdc.daily_counts(_events(spark, data_dir))

@@ -105,6 +105,10 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return inf.year_over_year(stg_inflation(spark, data_dir))
 
 
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inf.price_index(stg_inflation(spark, data_dir))
+
+
 def region_year_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     return inf.region_year_avg(stg_inflation(spark, data_dir))
 

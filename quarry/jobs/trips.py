@@ -177,6 +177,10 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_reports.payment_mix(_silver_all(spark, data_dir))
 
 
+def zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trip_reports.zone_demand(_silver_all(spark, data_dir), _trips(spark, data_dir))
+
+
 def fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_reports.fare_quantiles(_silver_all(spark, data_dir))
 

@@ -151,7 +151,7 @@ def raw_values(messages: DataFrame, topic: str = STUDENT_TOPIC) -> DataFrame:
 
 
 # DuckDB statements over the views ``student_changes`` and ``student_snapshots``, for tests.
-_EVENTS = """(SELECT "partition", "offset", "key", "value", topic, j,
+CDC_EVENTS_SQL = """(SELECT "partition", "offset", "key", "value", topic, j,
     CAST(j->>'$.op' AS VARCHAR) AS op, CAST(j->>'$.ts_ms' AS BIGINT) AS ts_ms,
     CAST(j->>'$.before.id' AS BIGINT) AS before_id, j->>'$.before.name' AS before_name,
     CAST(j->>'$.after.id' AS BIGINT) AS after_id, j->>'$.after.name' AS after_name,
@@ -162,17 +162,17 @@ CDC_PARSE_ENVELOPE_SQL = f"""
 SELECT "partition", "offset", op, before_id, before_name, after_id, after_name,
        CAST(j->>'$.source.ts_ms' AS BIGINT) AS source_ts_ms, ts_ms,
        coalesce(j->>'$.source.snapshot' IN ('true', 'last'), false) AS is_snapshot
-FROM {_EVENTS}
+FROM {CDC_EVENTS_SQL}
 """
 _STATE = f"""(SELECT id, arg_max_null(after_name, (ts_ms, "offset")) AS name, arg_max_null(op, (ts_ms, "offset")) AS last_op
-  FROM {_EVENTS} {{where}} GROUP BY id)"""
+  FROM {CDC_EVENTS_SQL} {{where}} GROUP BY id)"""
 CDC_CURRENT_STATE_SQL = "SELECT id, name FROM " + _STATE.format(where="") + " WHERE last_op <> 'd'"
 CDC_STATE_AT_TIME_SQL = ("SELECT id, name FROM " + _STATE.format(where="WHERE ts_ms <= 1735689600000")
                          + " WHERE last_op <> 'd'")
 CDC_CHANGE_COUNTS_SQL = f"""
 SELECT CAST(to_timestamp(ts_ms / 1000) AS DATE) AS day, op, count(*) AS events,
        count(DISTINCT CASE WHEN op = 'd' THEN before_id ELSE after_id END) AS ids
-FROM (SELECT DISTINCT ON ("key", "value") * FROM {_EVENTS}) GROUP BY ALL
+FROM (SELECT DISTINCT ON ("key", "value") * FROM {CDC_EVENTS_SQL}) GROUP BY ALL
 """
 CDC_RAW_LANDING_SQL = """
 SELECT decode(value) AS raw FROM student_changes WHERE topic = 'dbserver1.public.student' AND value IS NOT NULL

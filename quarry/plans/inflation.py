@@ -135,6 +135,22 @@ def year_over_year(stg_facts: DataFrame) -> DataFrame:
     ).withColumn("change", F.col("inflation_rate") - F.col("previous_rate"))
 
 
+def price_index(stg_facts: DataFrame) -> DataFrame:
+    """Per (country, indicator, year with data): the price level, chained from the yearly rates.
+
+    A run is a longest sequence of years with data that has no gap. Its index starts from 100 in the
+    year before ``run_start``, so levels compare only within a run. A year's rate is the largest of
+    its rows. Windows hold at most one row per year.
+    """
+    series = ["country_code", "indicator_code"]
+    yearly = stg_facts.groupBy(*series, "year").agg(F.max("inflation_rate").alias("rate"))
+    place = F.row_number().over(Window.partitionBy(*series).orderBy("year"))
+    run = Window.partitionBy(*series, "run").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return yearly.withColumn("run", F.col("year") - place).select(
+        *series, "year", F.min("year").over(run).alias("run_start"),
+        (F.product(1 + F.col("rate") / 100).over(run) * 100).alias("price_index"))
+
+
 # DuckDB statements over the view ``inflation_observations``, for tests.
 STG_COUNTRIES_SQL = "SELECT DISTINCT country_code, country_name FROM inflation_observations"
 STG_INFLATION_SQL = ("SELECT country_code, region, sub_region, intermediate_region, indicator_code, indicator_name, "
@@ -180,3 +196,9 @@ SELECT country_code, indicator_code, year, inflation_rate,
 FROM (SELECT country_code, indicator_code, year, max(inflation_rate) AS inflation_rate FROM ({STG_INFLATION_SQL}) GROUP BY ALL)
 WINDOW w AS (PARTITION BY country_code, indicator_code ORDER BY year)
 """
+INFLATION_PRICE_INDEX_SQL = f"""
+WITH yearly AS (SELECT country_code, indicator_code, year, max(inflation_rate) AS rate FROM ({STG_INFLATION_SQL}) GROUP BY ALL),
+     runs AS (SELECT *, year - row_number() OVER (PARTITION BY country_code, indicator_code ORDER BY year) AS run FROM yearly)
+SELECT country_code, indicator_code, year, min(year) OVER w AS run_start, 100 * product(1 + rate / 100) OVER w AS price_index
+FROM runs WINDOW w AS (PARTITION BY country_code, indicator_code, run ORDER BY year)
+"""

@@ -87,6 +87,23 @@ def top_pickup_locations(silver_trips: DataFrame, k: int = 10) -> DataFrame:
     return zones.select(rank.cast("int").alias("rank"), "PULocationID", "trips", "total_fare")
 
 
+def zone_demand(silver_trips: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per pick-up zone, weekday (1 = Monday) and hour: valid trips, and their mean per date.
+
+    The mean is over all dates of that weekday in the file months of ``trips``, so dates without a
+    trip count too.
+    """
+    first = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1))
+    dates = trips.select("year", "month").distinct().select(F.explode(F.sequence(first, F.last_day(first))).alias("date"))
+    weekdays = dates.groupBy((F.weekday("date") + 1).alias("weekday")).agg(F.count(F.lit(1)).alias("dates"))
+    pickup = F.col("tpep_pickup_datetime")
+    demand = (silver_trips.groupBy("PULocationID", (F.weekday(pickup) + 1).alias("weekday"), F.hour(pickup).alias("hour"))
+              .agg(F.count(F.lit(1)).alias("trips")))
+    # At most seven rows are broadcast.
+    return demand.join(F.broadcast(weekdays), "weekday").select(
+        "PULocationID", "weekday", "hour", "trips", (F.col("trips") / F.col("dates")).alias("avg_trips"))
+
+
 QUANTILES = [0.5, 0.9, 0.99]
 
 
@@ -173,3 +190,11 @@ SELECT year, month, payment_type, trips, total_fare,
        total_fare / sum(total_fare) OVER (PARTITION BY year, month) AS fare_share
 FROM (SELECT year, month, payment_type, count(*) AS trips, sum(fare_amount) AS total_fare FROM {_SILVER} GROUP BY ALL)
 """
+ZONE_DEMAND_SQL = """
+WITH months AS (SELECT DISTINCT make_date(year, CAST(month AS BIGINT), 1) AS first FROM trip_records),
+     dates AS (SELECT unnest(generate_series(first, last_day(first), INTERVAL 1 DAY)) AS date FROM months),
+     weekdays AS (SELECT isodow(date) AS weekday, count(*) AS dates FROM dates GROUP BY ALL)
+SELECT PULocationID, weekday, hour(tpep_pickup_datetime) AS hour, count(*) AS trips, count(*) / any_value(dates) AS avg_trips
+FROM trip_records JOIN weekdays ON weekday = isodow(tpep_pickup_datetime)
+WHERE trip_distance > 0 AND fare_amount > 0 GROUP BY ALL
+"""
