@@ -4,7 +4,9 @@ Every text gets plain counts and a few transformed statistics. For each language
 minimum covariance determinant finds the half or more of the documents whose statistics have the
 tightest spread: starting from medians, each concentration step keeps the documents nearest to the
 current centre and estimates centre and covariance anew. Documents far from the centre by
-Mahalanobis distance are rejected. Everything runs as DataFrame expressions.
+Mahalanobis distance are rejected. A source with too few documents for an estimate is judged by
+that of its language, and a language with too few by that of the whole corpus. Everything runs as
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ FEATURES = {
     "sqrt(n_repeat_words / greatest(n_words, 1))": 0.1,
 }
 GROUP = ["lang", "source"]
+ALL = "*"  # stands for all sources or languages; keys from the data are empty or begin with "="
 SALTS = 64
 
 
@@ -65,12 +68,31 @@ def chi_square_quantile(share: float, freedom: int) -> float:
     return freedom * (1 - a + NormalDist().inv_cdf(share) * a**0.5) ** 3
 
 
-def _join_groups(rows: DataFrame, estimates: DataFrame, few: bool) -> DataFrame:
+def _join_groups(rows: DataFrame, estimates: DataFrame, few: bool, keys: list[str] = GROUP) -> DataFrame:
     """Add its group's estimates to every row; a group with most of the rows stays spread over all tasks."""
     if few:
-        return rows.join(F.broadcast(estimates), GROUP)
+        return rows.join(F.broadcast(estimates), keys)
     salted = estimates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(salted, [*GROUP, "salt"]).drop("salt")
+    return rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(salted, [*keys, "salt"]).drop("salt")
+
+
+def _join_levels(rows: DataFrame, min_group: int, few: bool) -> DataFrame:
+    """A row for each estimate that a document counts for; ``judged`` marks the one that it is judged by.
+
+    Groups with ``min_group`` documents have their own estimate. All documents of a language count
+    for its estimate if one of its groups needs it, and all documents for that of the whole corpus
+    if a language does.
+    """
+    sources = rows.groupBy(*GROUP).agg(F.count("*").alias("members"))
+    languages = sources.groupBy("lang").agg(F.sum("members").alias("speakers"), F.min("members").alias("least")).checkpoint()
+    small_language = bool(languages.where(F.col("speakers") < min_group).take(1))
+    own, language = F.col("members") >= min_group, F.col("speakers") >= min_group
+    levels = F.array(F.when(own, F.struct("lang", "source", F.lit(True).alias("judged"))),
+                     F.when(language & (F.col("least") < min_group), F.struct("lang", F.lit(ALL).alias("source"), (~own).alias("judged"))),
+                     F.when(F.lit(small_language), F.struct(F.lit(ALL).alias("lang"), F.lit(ALL).alias("source"), (~own & ~language).alias("judged"))))
+    counted = _join_groups(_join_groups(rows, sources, few), languages, few, ["lang"])
+    return (counted.withColumn("level", F.explode(F.filter(levels, lambda x: x.isNotNull())))
+            .select("doc_id", "level.*", *[c for c in rows.columns if c not in ("doc_id", *GROUP)]))
 
 
 def _distance(rows: DataFrame, fits: DataFrame, size: int, few: bool) -> DataFrame:
@@ -100,15 +122,17 @@ def judge_outliers(stats: DataFrame, subset: float = 0.75, steps: int = 4, confi
     """Add ``distance`` and ``outlier`` to a table with the columns of :func:`text_statistics`.
 
     ``subset`` is the share of a group that the estimate rests on, ``confidence`` the share of
-    normally distributed documents that stays. Groups of fewer than ``min_group`` documents have no
-    outliers. Null languages and sources are groups of their own. The estimates, some twenty numbers
-    a group, are broadcast while there are at most ``broadcast_groups`` groups.
+    normally distributed documents that stays. Groups of fewer than ``min_group`` documents are
+    judged by the estimate for their language, and languages of fewer by that for the whole corpus,
+    whatever its size. Null languages and sources are groups of their own. The estimates, some twenty
+    numbers a group, are broadcast while there are at most ``broadcast_groups`` groups.
     """
     shared_root(stats.sparkSession)
     floors, size = list(FEATURES.values()), len(FEATURES)
     keyed = stats.select("doc_id", *[F.concat(F.lit("="), c).alias(c) for c in GROUP], *[F.expr(x).alias(f"x{i}") for i, x in enumerate(FEATURES)])
     rows = keyed.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in GROUP], *[f"x{i}" for i in range(size)]).checkpoint()
     few = rows.select(*GROUP).distinct().count() <= broadcast_groups
+    rows = _join_levels(rows, min_group, few).checkpoint()
     medians = rows.groupBy(*GROUP).agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(size)])
     spread = (_join_groups(rows, medians, few).groupBy(*GROUP, *[f"m{i}" for i in range(size)])
               .agg(*[(1.4826 * F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5)).alias(f"s{i}") for i in range(size)]))
@@ -124,7 +148,7 @@ def judge_outliers(stats: DataFrame, subset: float = 0.75, steps: int = 4, confi
         fits = _cholesky(moments, floors).checkpoint()
     final = _distance(rows, fits, size, few)
     # The tight subset understates the spread: distances are scaled so that their median is as expected.
-    scale = final.groupBy(*GROUP).agg(F.percentile_approx("distance", 0.5).alias("middle"), F.count("*").alias("members"))
+    scale = final.groupBy(*GROUP).agg(F.percentile_approx("distance", 0.5).alias("middle"))
     scaled = F.col("distance") * F.least(F.lit(1.0), chi_square_quantile(0.5, size) / F.greatest("middle", F.lit(1e-9)))
-    return (_join_groups(final, scale, few)
-            .select("doc_id", scaled.alias("distance"), ((scaled > chi_square_quantile(confidence, size)) & (F.col("members") >= min_group)).alias("outlier")))
+    return (_join_groups(final, scale, few).where("judged")
+            .select("doc_id", scaled.alias("distance"), (scaled > chi_square_quantile(confidence, size)).alias("outlier")))
