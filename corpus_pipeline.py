@@ -50,7 +50,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' tokens, packed into sequences of 1024."""
-    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=2, capacity=1024)
+    return pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=2, capacity=1024, with_ids=True)
 
 
 STAGES = [
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``data_dir``; returns the packed sequences' pieces."""
+    """Apply all stages to the table ``documents`` in ``data_dir``; returns the packed sequences' pieces with their token ids."""
     folder = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
