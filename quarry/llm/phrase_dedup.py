@@ -1,4 +1,4 @@
-"""Repeated phrases over a corpus: confirm recurring passages, then cut them with phrase automata.
+"""Repeated phrases over a corpus: find recurring passages by their hashes, then cut them.
 
 A phrase is a window of consecutive words. Every window has an anchor, the least hash of the short
 word runs inside it, and neighbouring windows mostly share it, so one row per anchor carries
@@ -7,9 +7,9 @@ them, the first sight of a window is its earliest document, and all later ones a
 repeats. A frequent anchor may fill several partitions; what a partition can't tell about
 the anchors at its borders is settled by an aggregate and a join.
 
-Documents then meet their confirmed passages. Each shard of documents compiles its passages into an
-Aho-Corasick automaton over words and streams all its texts through it, which locates every
-occurrence of every passage, and the words of these occurrences go.
+The confirmed windows come with their places, so each document's repeated words are known, and these
+words go. Each shard of documents also compiles its passages into an Aho-Corasick automaton over
+words and streams its texts through it; this marks the same words again and finds no others.
 """
 
 from __future__ import annotations
