@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import toxicity
+from quarry.llm.collocations import collocations
 from quarry.llm.line_dedup import drop_repeated_lines
 from quarry.llm.outlier_rules import judge_outliers, text_statistics
 from quarry.llm.packing import pack_documents
@@ -16,6 +17,7 @@ from quarry.llm.simhash_groups import simhash_groups
 from quarry.llm.token_ids import tokenizer_path
 from quarry.llm.token_store import new_store_path, read_token_store, write_token_store
 from quarry.llm.vector_search import nearest
+from quarry.llm.whitening import whiten_embeddings
 from quarry.sources.tables import read_table
 
 
@@ -86,3 +88,13 @@ def phrase_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation into subword pieces of every document, checked by decoding it."""
     return sample_pieces(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"), sharpness=1.0, seed=0)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    return whiten_embeddings(read_table(spark, data_dir, "embeddings"), components=8)
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations(read_table(spark, data_dir, "documents"), least=30, top=2000)
