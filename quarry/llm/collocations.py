@@ -4,10 +4,11 @@ Every word opens a window of up to four words, padded where its piece of text en
 windows are counted; ROLLUP then sums them over ever shorter beginnings, which gives the counts of all
 shorter phrases and single words at once.
 
-Most windows of a large corpus occur once and cannot matter. A first pass therefore counts single words
-and pairs by hash and marks the frequent ones in a bitmap of fixed size. Windows end before a pair
-that isn't marked. The bitmap never misses a frequent pair, so the counts that matter are exact; when it
-fills up, it only spares less work.
+Most windows of a large corpus occur once and cannot matter. Two passes therefore count runs of
+words by hash: first single words and pairs, then longer runs whose parts are frequent. The counters
+are a table of fixed size, spread over the tasks, and the frequent runs are marked in a small bitmap. Windows end
+where no marked run goes on. The bitmap never misses a frequent run, so the counts that matter are
+exact; when it fills up, it only spares less work.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from quarry.llm.text_arrays import ASCII_LOWER, Block, gather_ranges, iter_block
 from quarry.session import shared_root
 
 WINDOW = 4
-BITMAP_BITS = 26
+# Runs fall into 2**32 counters by their hash. The first ten bits name the share that one task counts.
+COUNTER_BITS, SHARE_BITS, BITMAP_BITS = 32, 10, 26
 BLOCK_BYTES = 4 << 20
+WINDOWS_AT_ONCE = 1 << 20
 PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATORS = PIECE_ENDS.copy()
@@ -42,13 +45,29 @@ class _Pieces:
         coded = langs.slice(block.first_row, len(block)).dictionary_encode()
         self.langs, row = coded.dictionary, np.repeat(np.arange(len(block)), np.diff(found.bounds))
         self.lang = coded.indices.to_numpy()[row]
-        seeds = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in self.langs.to_pylist()], np.uint64)
-        self.hashes = mix(found.hashes ^ seeds[self.lang])
+        self.seeds = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest()) for x in self.langs.to_pylist()], np.uint64)
+        self.hashes = mix(found.hashes ^ self.seeds[self.lang])
         ended = np.cumsum(PIECE_ENDS[block.data])[self.starts]
         self.goes_on = np.zeros(len(row), bool)
         self.goes_on[:-1] = (ended[1:] == ended[:-1]) & (row[1:] == row[:-1])
-        self.pairs = np.zeros(len(row), np.uint64)
-        self.pairs[:-1] = mix(self.hashes[:-1] * np.uint64(3) + self.hashes[1:])
+
+    def runs(self, longest: int, bitmap: np.ndarray | None = None, marked: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each size up to ``longest``: where a run of so many words begins, and the run's hash at every word.
+
+        Of the runs up to size ``marked``, only those in the bitmap count, and a longer run only if both runs
+        that are one word shorter do.
+        """
+        begins, run, found = np.ones(len(self.hashes), bool), self.hashes, []
+        for size in range(1, longest + 1):
+            if size > 1:
+                both = begins[:-1] & begins[1:] & self.goes_on[:-1]
+                begins = np.append(both, False)[:len(run)]
+                run = mix(run * np.uint64(5) + np.append(self.hashes[size - 1:], np.zeros(size - 1, np.uint64))[:len(run)])
+            if size <= marked:
+                slot = run >> np.uint64(64 - BITMAP_BITS)
+                begins = begins & (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+            found.append((begins, run))
+        return found
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Pieces]:
@@ -58,52 +77,103 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Pieces]:
             yield _Pieces(block, langs)
 
 
-def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of single words and of pairs within a piece, with their counts."""
-    for found in _blocks(batches):
-        runs, counts = np.unique(np.concatenate([found.hashes, found.pairs[found.goes_on]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(counts)], ["run", "n"])
+def _count_runs(sizes: range, bitmap):
+    """(lang, text) -> counts of the runs of these sizes in each block, as one row per share of the counters.
 
+    Counters are written as steps from one to the next, byte by byte, which Spark's shuffle packs well.
+    """
 
-def _frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
-    """Bitmap over hashes: set for every word and pair that occurs at least ``least`` times."""
-    frequent = texts.mapInArrow(_count_runs, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slots = frequent.select(F.shiftrightunsigned("run", 64 - BITMAP_BITS).alias("slot"))
-    marked = slots.groupBy(F.shiftright("slot", 6).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << BITMAP_BITS - 6, np.int64)
-    bitmap[marked["place"].to_numpy()] = marked["bits"].to_numpy()
-    return bitmap.view(np.uint64)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _blocks(batches):
+            runs = found.runs(sizes[-1], bitmap and bitmap.value, sizes[0] - 1)[sizes[0] - 1:]
+            counter, n = np.unique(np.concatenate([h[begins] for begins, h in runs]) >> np.uint64(64 - COUNTER_BITS), return_counts=True)
+            cuts = np.searchsorted(counter, np.arange((1 << SHARE_BITS) + 1, dtype=np.uint64) << np.uint64(COUNTER_BITS - SHARE_BITS))
+            steps = np.diff(counter.astype(np.int64), prepend=0)
+            rows = []
+            for share, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+                if b > a:
+                    own = steps[a:b].copy()
+                    own[0] = int(counter[a]) - (share << COUNTER_BITS - SHARE_BITS)
+                    rows.append((share, np.stack([own, n[a:b]]).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.binary())], ["share", "counts"])
 
+    return run
 
-def _marked(bitmap: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    slot = runs >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+def _mark_frequent(least: int):
+    """Rows in order of their share -> each share's part of the bitmap, set where a counter reaches ``least``."""
+    counters = 1 << COUNTER_BITS - SHARE_BITS
+
+    def part(share: int, total: np.ndarray) -> pa.RecordBatch:
+        bits = np.packbits((total >= least).reshape(-1, 1 << COUNTER_BITS - BITMAP_BITS).any(axis=1), bitorder="little")
+        return pa.RecordBatch.from_arrays([pa.array([share], pa.int32()), pa.array([bits.tobytes()], pa.binary())], ["share", "bits"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total = None, None
+        for batch in batches:
+            for share, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if share != current:
+                    if current is not None:
+                        yield part(current, total)
+                    current, total = share, np.zeros(counters, np.int64)
+                steps, n = np.frombuffer(counts.as_py(), np.uint8).reshape(4, -1).T.copy().view("<u4").reshape(2, -1)
+                total[np.cumsum(steps, dtype=np.int64)] += n
+        if current is not None:
+            yield part(current, total)
+
+    return run
+
+
+def _frequent_runs(texts: DataFrame, least: int, sizes: range, bitmap=None) -> np.ndarray:
+    """Bitmap over hashes, set for every run of these sizes that occurs at least ``least`` times."""
+    counts = texts.mapInArrow(_count_runs(sizes, bitmap), "share int, counts binary").repartition("share").sortWithinPartitions("share")
+    found = np.zeros((1 << SHARE_BITS, 1 << BITMAP_BITS - SHARE_BITS - 3), np.uint8)
+    for share, bits in counts.mapInArrow(_mark_frequent(least), "share int, bits binary").collect():
+        found[share] = np.frombuffer(bits, np.uint8)
+    return found.ravel()
+
+
+def _window_words(found: _Pieces, first: np.ndarray, length: np.ndarray) -> list[pa.Array]:
+    """The language and the words of the windows that begin at words ``first``; empty words pad them."""
+    columns = [found.langs.take(pa.array(found.lang[first])).cast(pa.string())]
+    for k in range(WINDOW):
+        word = np.minimum(first + k, len(found.hashes) - 1)
+        sizes = np.where(length > k, found.sizes[word], 0)
+        text = ASCII_LOWER[gather_ranges(found.data, found.starts[word], sizes, np.arange(len(first)))]
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+        columns.append(pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(text)]).cast(pa.string()))
+    return columns
 
 
 def _padded_windows(bitmap):
-    """(lang, text) -> lang, the window's words (empty: padding) and how often it occurs in this block of texts."""
+    """(lang, text) -> lang, the window's words and how often it occurs in the texts of this task."""
+    names = ["lang", "w1", "w2", "w3", "w4"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, place, counts, rows = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), []
+
+        def table() -> Iterator[pa.RecordBatch]:
+            yield from pa.Table.from_batches(rows).append_column("n", pa.array(counts)).combine_chunks().to_batches() if rows else ()
+
         for found in _blocks(batches):
-            n = len(found.hashes)
-            # How many words the window holds. A word that is never frequent only counts for the total.
-            follows = found.goes_on & _marked(bitmap.value, found.pairs)
-            length = _marked(bitmap.value, found.hashes).astype(np.int64)
-            window, open_ = np.where(length > 0, found.hashes, mix(found.lang.astype(np.uint64) + np.uint64(1))), length > 0
-            for k in range(1, WINDOW):
-                open_ = open_ & np.concatenate([follows[k - 1:], np.zeros(k - 1, bool)])[:n]
-                at = np.flatnonzero(open_)
-                window[at] = mix(window[at] * np.uint64(5) + found.hashes[at + k])
-                length[at] += 1
-            _, first, counts = np.unique(window, return_index=True, return_counts=True)
-            columns = [found.langs.take(pa.array(found.lang[first]))]
-            for k in range(WINDOW):
-                word = np.minimum(first + k, n - 1)
-                sizes = np.where(length[first] > k, found.sizes[word], 0)
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                text = ASCII_LOWER[gather_ranges(found.data, found.starts[word], sizes, np.arange(len(first)))]
-                columns.append(pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(text)]).cast(pa.string()))
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], ["lang", "w1", "w2", "w3", "w4", "n"])
+            # A word that is not frequent only counts for its language's total.
+            window, length = mix(found.seeds + np.uint64(1))[found.lang], np.zeros(len(found.hashes), np.int64)
+            for begins, run in found.runs(WINDOW, bitmap.value, WINDOW):
+                window[begins] = run[begins]
+                length += begins
+            keys, first, n = np.unique(window, return_index=True, return_counts=True)
+            at = np.searchsorted(known, keys)
+            old = np.zeros(len(keys), bool)
+            old[at < len(known)] = known[at[at < len(known)]] == keys[at < len(known)]
+            counts[place[at[old]]] += n[old]
+            new = ~old
+            rows.append(pa.RecordBatch.from_arrays(_window_words(found, first[new], length[first[new]]), names))
+            known, place = np.insert(known, at[new], keys[new]), np.insert(place, at[new], len(counts) + np.arange(new.sum()))
+            counts = np.concatenate([counts, n[new]])
+            if len(counts) > WINDOWS_AT_ONCE:
+                yield from table()
+                known, place, counts, rows = known[:0], place[:0], counts[:0], []
+        yield from table()
 
     return run
 
@@ -118,7 +188,8 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     spark = docs.sparkSession
     shared_root(spark)
     texts = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    bitmap = spark.sparkContext.broadcast(_frequent_runs(texts, least))
+    short = _frequent_runs(texts, least, range(1, 3))
+    bitmap = spark.sparkContext.broadcast(short | _frequent_runs(texts, least, range(3, WINDOW + 1), spark.sparkContext.broadcast(short)))
     windows = texts.mapInArrow(_padded_windows(bitmap), "lang string, w1 string, w2 string, w3 string, w4 string, n long")
     summed = spark.sql("""
         SELECT lang, w1, w2, w3, w4, 4 - bit_count(grouping_id()) AS n_words, sum(n) AS n
