@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             at = 0
-            for texts in text_groups(batch.column(1).to_pylist()):
+            for texts in text_groups(batch.column(1)):
                 doc_ids = batch.column(0)[at:at + len(texts)].to_pylist()
                 at += len(texts)
                 rows: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32", "task", "rank", "ids")}

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from quarry.llm.text_arrays import gather_ranges
 
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 # A space or line break amid or at the end of other white space may share a token with it.
 _SPACES = r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _SHARED_SPACE = rf"\x00|[{_SPACES}][ \n](?:[{_SPACES}]|\z)"
@@ -125,14 +125,11 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def text_groups(texts: list[str | None], chars: int = 1 << 22):
-    """Consecutive texts (null: empty) in groups of about ``chars`` characters; no text is split."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text or "")
-        size += len(group[-1])
-        if size >= chars:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
+def text_groups(texts: pa.Array, size: int = 1 << 20):
+    """Consecutive texts (null: empty) in groups of about ``size`` bytes; no text is split."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right")))
+        yield [text or "" for text in texts.slice(start, end - start).to_pylist()]
+        start = end

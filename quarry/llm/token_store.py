@@ -141,7 +141,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         for batch in batches:
             at = 0
-            for texts in text_groups(batch.column(1).to_pylist()):
+            for texts in text_groups(batch.column(1)):
                 doc_ids += batch.column(0)[at:at + len(texts)].to_pylist()
                 at += len(texts)
                 new = [ids + end for ids in encoder(tokenizer_file).encode(texts)]
