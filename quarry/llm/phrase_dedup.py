@@ -8,15 +8,13 @@ repeats. A frequent anchor may fill several partitions; what a partition can't t
 the anchors at its borders is settled by an aggregate and a join.
 
 The confirmed windows come with their places, so each document's repeated words are known, and these
-words go. Each shard of documents also compiles its passages into an Aho-Corasick automaton over
-words and streams its texts through it; this marks the same words again and finds no others.
+words go.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -139,31 +137,6 @@ def _passages(block: Block, found: Words, cuts: list, size: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
-def _locate(found: Words, repeated: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Compile the repeated passages into an automaton and mark every occurrence in all texts of the shard.
-
-    A passage repeats something from before its document, so it goes from that document and all later ones.
-    """
-    # Each distinct word of the shard is one character; surrogates are left out.
-    _, codes = np.unique(found.hashes, return_inverse=True)
-    codes = codes + 1 + 0x800 * (codes + 1 >= 0xD800)
-    text = codes.astype("<u4").tobytes().decode("utf-32-le")
-    bounds = found.bounds.tolist()
-    automaton, covered = ahocorasick.Automaton(), np.zeros(len(codes) + 1, np.int64)
-    for row, doc_id in enumerate(doc_ids):
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated[bounds[row]:bounds[row + 1]].view(np.int8), [0]]))) + bounds[row]
-        for a, b in edges.reshape(-1, 2).tolist():
-            passage = text[a:b]
-            automaton.add_word(passage, (len(passage), min(int(doc_id), automaton.get(passage, (0, int(doc_id)))[1])))
-    automaton.make_automaton()
-    for row, doc_id in enumerate(doc_ids.tolist()):
-        for end, (length, since) in automaton.iter(text[bounds[row]:bounds[row + 1]]):
-            if since <= doc_id:
-                covered[bounds[row] + end + 1 - length] += 1
-                covered[bounds[row] + end + 1] -= 1
-    return np.cumsum(covered[:-1]) > 0
-
-
 def _kept_texts(block: Block, found: Words, keep: np.ndarray) -> pa.Array:
     """Kept words of each row, joined by one space."""
     steps = np.zeros(len(block.data) + 1, np.int8)
@@ -190,8 +163,7 @@ def _cut_phrases(size: int):
                         for x in mine.to_pylist()]
                 gone = np.zeros(len(found.hashes), bool)
                 if any(x is not None for x in cuts):
-                    numbers = ids.slice(block.first_row, len(block)).fill_null(np.iinfo(np.int64).min).to_numpy()
-                    gone = _locate(found, _passages(block, found, cuts, size), numbers)
+                    gone = _passages(block, found, cuts, size)
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[found.bounds])
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(block.first_row, len(block)), pa.array(np.diff(found.bounds)), pa.array(removed), _kept_texts(block, found, ~gone)],
