@@ -4,9 +4,9 @@ Every text gets plain counts and a few transformed statistics. For each language
 minimum covariance determinant finds the half or more of the documents whose statistics have the
 tightest spread: starting from medians, each concentration step keeps the documents nearest to the
 current centre and estimates centre and covariance anew. Documents far from the centre by
-Mahalanobis distance are rejected. A source with too few documents for an estimate is judged by
-that of its language, and a language with too few by that of the whole corpus. Everything runs as
-DataFrame expressions.
+Mahalanobis distance are rejected. Each group's estimate is blended with that of its language, and the
+language's with that of the whole corpus: the fewer documents there are, the less their own estimate
+weighs. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     # Columns used inside a lambda are referred to twice, so the optimizer computes them once per row.
     return (docs.select("doc_id", *GROUP, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
             .withColumn("words", F.expr(f"filter(split(text, '{_GAPS}'), w -> w <> '')"))
-            .withColumn("lines", F.expr("filter(split(text, '\\n'), l -> btrim(l, ' \\t\\n\\u000b\\f\\r') <> '')"))
+            .withColumn("lines", F.expr("filter(split(text, '\\n'), l -> btrim(l, ' \\t\\n\\u000b\\u000c\\r') <> '')"))
             .select("doc_id", *GROUP, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
                     F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
                     (F.char_length("text") - F.char_length(F.regexp_replace("text", "[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
@@ -76,23 +76,31 @@ def _join_groups(rows: DataFrame, estimates: DataFrame, few: bool, keys: list[st
     return rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")).join(salted, [*keys, "salt"]).drop("salt")
 
 
-def _join_levels(rows: DataFrame, min_group: int, few: bool) -> DataFrame:
-    """A row for each estimate that a document counts for; ``judged`` marks the one that it is judged by.
+def _with_levels(rows: DataFrame) -> DataFrame:
+    """Each document three times: in its language and source, in its language, and in the whole corpus."""
+    levels = F.array(F.struct("lang", "source"), F.struct("lang", F.lit(ALL).alias("source")), F.struct(F.lit(ALL).alias("lang"), F.lit(ALL).alias("source")))
+    return (rows.withColumn("level", F.explode(levels))
+            .select("doc_id", "level.*", *[c for c in rows.columns if c not in ("doc_id", *GROUP)]))
+
+
+def _blend(estimates: DataFrame, prior: int) -> DataFrame:
+    """Estimates of all levels -> one per language and source, drawn towards those of the levels above.
 
-    Groups with ``min_group`` documents have their own estimate. All documents of a language count
-    for its estimate if one of its groups needs it, and all documents for that of the whole corpus
-    if a language does.
+    With ``prior`` documents, a level weighs as much as those above it. The weight grows with the square of
+    the documents, since a few can be off together.
     """
-    sources = rows.groupBy(*GROUP).agg(F.count("*").alias("members"))
-    languages = sources.groupBy("lang").agg(F.sum("members").alias("speakers"), F.min("members").alias("least")).checkpoint()
-    small_language = bool(languages.where(F.col("speakers") < min_group).take(1))
-    own, language = F.col("members") >= min_group, F.col("speakers") >= min_group
-    levels = F.array(F.when(own, F.struct("lang", "source", F.lit(True).alias("judged"))),
-                     F.when(language & (F.col("least") < min_group), F.struct("lang", F.lit(ALL).alias("source"), (~own).alias("judged"))),
-                     F.when(F.lit(small_language), F.struct(F.lit(ALL).alias("lang"), F.lit(ALL).alias("source"), (~own & ~language).alias("judged"))))
-    counted = _join_groups(_join_groups(rows, sources, few), languages, few, ["lang"])
-    return (counted.withColumn("level", F.explode(F.filter(levels, lambda x: x.isNotNull())))
-            .select("doc_id", "level.*", *[c for c in rows.columns if c not in ("doc_id", *GROUP)]))
+    figures = [c for c in estimates.columns if c not in (*GROUP, "members")]
+
+    def drawn(table: DataFrame, above) -> DataFrame:
+        own = F.pow("members", F.lit(2)) / (F.pow("members", F.lit(2)) + prior**2)
+        return table.select(*GROUP, "members", *[(own * F.col(c) + (1 - own) * above(c)).alias(c) for c in figures])
+
+    corpus = estimates.where(F.col("lang") == ALL).first()
+    if corpus is None:
+        return estimates
+    languages = drawn(estimates.where((F.col("lang") != ALL) & (F.col("source") == ALL)), lambda c: F.lit(corpus[c]))
+    above = languages.select("lang", *[F.col(c).alias(f"above_{c}") for c in figures])
+    return drawn(estimates.where(F.col("source") != ALL).join(above, "lang"), lambda c: F.col(f"above_{c}"))
 
 
 def _distance(rows: DataFrame, fits: DataFrame, size: int, few: bool) -> DataFrame:
@@ -105,34 +113,33 @@ def _distance(rows: DataFrame, fits: DataFrame, size: int, few: bool) -> DataFra
 
 
 def _cholesky(moments: DataFrame, floors: list[float]) -> DataFrame:
-    """Means and second moments of each group -> means and the lower Cholesky factor of the covariance."""
+    """Means and covariances of each group -> means and the lower Cholesky factor of the covariance."""
     size = len(floors)
     for i in range(size):
         for j in range(i + 1):
-            covariance: Column = F.col(f"c{i}_{j}") - F.col(f"m{i}") * F.col(f"m{j}")
-            rest = covariance - sum((F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}") for k in range(j)), F.lit(0.0))
+            rest: Column = F.col(f"c{i}_{j}") - sum((F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}") for k in range(j)), F.lit(0.0))
             # The floor adds to the variance, which keeps the matrix positive definite.
             entry = F.sqrt(F.greatest(rest, F.lit(0.0)) + F.lit(floors[i] ** 2)) if i == j else rest / F.col(f"l{j}_{j}")
             moments = moments.withColumn(f"l{i}_{j}", entry)
     return moments.select(*GROUP, *[f"m{i}" for i in range(size)], *[f"l{i}_{j}" for i in range(size) for j in range(i + 1)])
 
 
-def judge_outliers(stats: DataFrame, subset: float = 0.75, steps: int = 4, confidence: float = 0.999999, min_group: int = 50,
+def judge_outliers(stats: DataFrame, subset: float = 0.75, steps: int = 4, confidence: float = 0.999999, prior: int = 50,
                    broadcast_groups: int = 100_000) -> DataFrame:
     """Add ``distance`` and ``outlier`` to a table with the columns of :func:`text_statistics`.
 
     ``subset`` is the share of a group that the estimate rests on, ``confidence`` the share of
-    normally distributed documents that stays. Groups of fewer than ``min_group`` documents are
-    judged by the estimate for their language, and languages of fewer by that for the whole corpus,
-    whatever its size. Null languages and sources are groups of their own. The estimates, some twenty
-    numbers a group, are broadcast while there are at most ``broadcast_groups`` groups.
+    normally distributed documents that stays. With ``prior`` documents, a group's own estimate counts
+    half, and its language's the rest; a language's is blended with the whole corpus's alike. Null
+    languages and sources are groups of their own. The estimates, some twenty numbers a group, are broadcast while
+    there are at most ``broadcast_groups`` groups.
     """
     shared_root(stats.sparkSession)
     floors, size = list(FEATURES.values()), len(FEATURES)
     keyed = stats.select("doc_id", *[F.concat(F.lit("="), c).alias(c) for c in GROUP], *[F.expr(x).alias(f"x{i}") for i, x in enumerate(FEATURES)])
-    rows = keyed.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in GROUP], *[f"x{i}" for i in range(size)]).checkpoint()
-    few = rows.select(*GROUP).distinct().count() <= broadcast_groups
-    rows = _join_levels(rows, min_group, few).checkpoint()
+    documents = keyed.select("doc_id", *[F.coalesce(c, F.lit("")).alias(c) for c in GROUP], *[f"x{i}" for i in range(size)]).checkpoint()
+    few = documents.select(*GROUP).distinct().count() <= broadcast_groups
+    rows = _with_levels(documents)
     medians = rows.groupBy(*GROUP).agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(size)])
     spread = (_join_groups(rows, medians, few).groupBy(*GROUP, *[f"m{i}" for i in range(size)])
               .agg(*[(1.4826 * F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5)).alias(f"s{i}") for i in range(size)]))
@@ -144,11 +151,11 @@ def judge_outliers(stats: DataFrame, subset: float = 0.75, steps: int = 4, confi
         reach = near.groupBy(*GROUP).agg(F.percentile_approx("distance", subset).alias("reach"))
         moments = (_join_groups(near, reach, few).where("distance <= reach").groupBy(*GROUP)
                    .agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(size)],
-                        *[F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"c{i}_{j}") for i in range(size) for j in range(i + 1)]))
+                        *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}_{j}") for i in range(size) for j in range(i + 1)])).checkpoint()
         fits = _cholesky(moments, floors).checkpoint()
-    final = _distance(rows, fits, size, few)
     # The tight subset understates the spread: distances are scaled so that their median is as expected.
-    scale = final.groupBy(*GROUP).agg(F.percentile_approx("distance", 0.5).alias("middle"))
+    middle = _distance(rows, fits, size, few).groupBy(*GROUP).agg(F.count("*").alias("members"), F.percentile_approx("distance", 0.5).alias("middle"))
+    blended = _blend(moments.join(middle, GROUP), prior).checkpoint()
     scaled = F.col("distance") * F.least(F.lit(1.0), chi_square_quantile(0.5, size) / F.greatest("middle", F.lit(1e-9)))
-    return (_join_groups(final, scale, few).where("judged")
+    return (_join_groups(_distance(documents, _cholesky(blended, floors), size, few), blended.select(*GROUP, "middle"), few)
             .select("doc_id", scaled.alias("distance"), (scaled > chi_square_quantile(confidence, size)).alias("outlier")))
