@@ -56,6 +56,8 @@ def tile_best(query_ids: np.ndarray, queries: np.ndarray, base_ids: np.ndarray,
             for i in range(0, len(q), 1 << 18):
                 some_q, some_v = q[i:i + (1 << 18)], v[i:i + (1 << 18)]
                 found.append((some_q, part_ids[some_v], (x[some_q] * part[some_v]).sum(axis=1)))
+        if not found:  # no vectors here but the queries' own
+            continue
         q, v, score = (np.concatenate(c) for c in zip(*found))
         order = np.lexsort((v, -score, q))
         q, v, score = q[order], v[order], score[order]
