@@ -134,21 +134,21 @@ def _frequent_runs(texts: DataFrame, least: int, sizes: range, bitmap=None) -> n
 
 
 def _window_words(found: _Pieces, first: np.ndarray, length: np.ndarray) -> list[pa.Array]:
-    """The language and the words of the windows that begin at words ``first``; empty words pad them."""
-    columns = [found.langs.take(pa.array(found.lang[first])).cast(pa.string())]
-    for k in range(WINDOW):
-        word = np.minimum(first + k, len(found.hashes) - 1)
-        sizes = np.where(length > k, found.sizes[word], 0)
-        text = ASCII_LOWER[gather_ranges(found.data, found.starts[word], sizes, np.arange(len(first)))]
-        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        columns.append(pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(text)]).cast(pa.string()))
-    return columns
+    """The language and the words of the windows that begin at words ``first``; empty words pad them. All words end with a space."""
+    word = np.minimum(first[:, None] + np.arange(WINDOW), len(found.hashes) - 1).ravel()
+    sizes = np.where(length[:, None] > np.arange(WINDOW), found.sizes[word].reshape(-1, WINDOW), 0).ravel()
+    ends = np.cumsum(sizes + 1)
+    text = np.full(int(ends[-1]) if len(ends) else 0, 0x20, np.uint8)
+    spaces = np.zeros(len(text), bool)
+    spaces[ends - 1] = True
+    text[~spaces] = ASCII_LOWER[gather_ranges(found.data, found.starts[word], sizes, np.arange(len(word)))]
+    offsets = np.concatenate([[0], ends[WINDOW - 1::WINDOW]]).astype(np.int64)
+    windows = pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+    return [found.langs.take(pa.array(found.lang[first])).cast(pa.string()), windows.cast(pa.string())]
 
 
 def _padded_windows(bitmap):
-    """(lang, text) -> lang, the window's words and how often it occurs in the texts of this task."""
-    names = ["lang", "w1", "w2", "w3", "w4"]
-
+    """(lang, text) -> lang, the window's words as one text, and how often it occurs in the texts of this task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, place, counts, rows = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), []
 
@@ -167,7 +167,7 @@ def _padded_windows(bitmap):
             old[at < len(known)] = known[at[at < len(known)]] == keys[at < len(known)]
             counts[place[at[old]]] += n[old]
             new = ~old
-            rows.append(pa.RecordBatch.from_arrays(_window_words(found, first[new], length[first[new]]), names))
+            rows.append(pa.RecordBatch.from_arrays(_window_words(found, first[new], length[first[new]]), ["lang", "words"]))
             known, place = np.insert(known, at[new], keys[new]), np.insert(place, at[new], len(counts) + np.arange(new.sum()))
             counts = np.concatenate([counts, n[new]])
             if len(counts) > WINDOWS_AT_ONCE:
@@ -190,7 +190,9 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     texts = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     short = _frequent_runs(texts, least, range(1, 3))
     bitmap = spark.sparkContext.broadcast(short | _frequent_runs(texts, least, range(3, WINDOW + 1), spark.sparkContext.broadcast(short)))
-    windows = texts.mapInArrow(_padded_windows(bitmap), "lang string, w1 string, w2 string, w3 string, w4 string, n long")
+    longest = texts.mapInArrow(_padded_windows(bitmap), "lang string, words string, n long").groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    word = F.split("words", " ")
+    windows = longest.select("lang", *[F.get(word, F.lit(k)).alias(f"w{k + 1}") for k in range(WINDOW)], "n")
     summed = spark.sql("""
         SELECT lang, w1, w2, w3, w4, 4 - bit_count(grouping_id()) AS n_words, sum(n) AS n
         FROM {windows} GROUP BY lang, ROLLUP (w1, w2, w3, w4)""", windows=windows)

@@ -25,6 +25,7 @@ from quarry.llm.token_ids import encoder, text_groups
 from quarry.session import shared_root
 
 SHARD_TOKENS = 1 << 21
+GROUP_BYTES = 4 << 20  # texts encoded at once; larger groups repeat more of their words
 
 
 class WaveletMatrix:
@@ -141,7 +142,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
         for batch in batches:
             at = 0
-            for texts in text_groups(batch.column(1)):
+            for texts in text_groups(batch.column(1), GROUP_BYTES):
                 doc_ids += batch.column(0)[at:at + len(texts)].to_pylist()
                 at += len(texts)
                 new = [ids + end for ids in encoder(tokenizer_file).encode(texts)]
