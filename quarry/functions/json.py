@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A text that no JSON value brings along by chance.
+_END = "end of value 5d1f0c9ae7b34f62"
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -17,10 +21,11 @@ def utf8_text(value: str | Column) -> Column:
 
 def is_json(text: str | Column) -> Column:
     """True when the whole text is one JSON value other than null; single quotes are no JSON."""
-    # The parser stops after the first value, so the text goes into an array before a closing zero:
-    # only if the text is exactly one value does the array have two elements.
-    listed = F.from_json(F.concat(F.lit("["), _col(text), F.lit(", 0]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(listed) == 2) & F.get(listed, 0).isNotNull(), F.lit(False))
+    # The parser stops after the first value, so the text goes into an array before a closing mark:
+    # only if the text is exactly one value does the array hold that value and the mark.
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), _col(text), F.lit(f', "{_END}"]')), "array<string>", options)
+    return F.coalesce((F.size(listed) == 2) & F.get(listed, 0).isNotNull() & (F.get(listed, 1) == _END), F.lit(False))
 
 
 def is_json_object(text: str | Column) -> Column:

@@ -89,6 +89,11 @@ def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history(_events(spark, data_dir))
 
 
+def field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit trail over all captured tables: which field changed when, from which value to which."""
+    return cdc.field_changes(read_messages(spark, _topic(data_dir)))
+
+
 def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily counts of change events and ids per operation."""
     return cdc.daily_counts(_events(spark, data_dir))

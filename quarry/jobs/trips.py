@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.keyed import read_keyed
+from quarry.operators.quality import observe_failures, with_status
 from quarry.plans import lakehouse, trip_reports
 from quarry.schemas import GOLD_KEYS, GOLD_MEASURES, SILVER_COLUMNS, TRIP_SCHEMA
 from quarry.session import Workspace, resolve
-from quarry.sinks.tables import publish_view, read_back, replace_partition, replace_partitions, replace_table
+from quarry.sinks.partitions import current_versions, read_partitions, switch_partitions
+from quarry.sinks.tables import publish_view, replace_partition, replace_partitions, replace_table
 from quarry.sources.tables import read_if_exists, read_table, read_trips, table_path
 from quarry.sources.topics import Topic
 from quarry.streaming.runner import stream_files, stream_session
 from quarry.streaming.trips import NEWEST_BATCH, append_silver, maintain_gold
 
 TRIPS = "trip_records"
+MONTH = ["year", "month"]
 Y, M = lakehouse.DEFAULT_YEAR, lakehouse.DEFAULT_MONTH
 
 
@@ -64,13 +67,13 @@ def month_build(spark: SparkSession, data_dir: str, year: int = Y, month: str =
                 workspace: Workspace | None = None) -> DataFrame:
     """The whole monthly run: bronze and silver tables, gold view, then the test report.
 
-    The report is written as table trips_tests; a failing test is reported and leaves the
-    tables in place. Returns the gold rows.
+    The tests count while silver is written. The report is written as table trips_tests; a failing
+    test is reported and leaves the tables in place. Returns the gold rows.
     """
     ws = resolve(spark, data_dir, workspace)
-    silver = build_silver(spark, data_dir, year, month, ws)
-    gold = publish_view(lakehouse.gold(silver), "gold_trips")
-    replace_table(lakehouse.trip_tests(silver), ws, "trips_tests")
+    rows, report = observe_failures(lakehouse.silver(build_bronze(spark, data_dir, year, month, ws)), lakehouse.trip_test_predicates())
+    gold = publish_view(lakehouse.gold(replace_table(rows, ws, "silver_trips")), "gold_trips")
+    replace_table(with_status(report()), ws, "trips_tests")
     return gold
 
 
@@ -129,14 +132,23 @@ def gold_month_merge(spark: SparkSession, data_dir: str, year: int = Y, month: s
                      workspace: Workspace | None = None) -> DataFrame:
     """Replace one month's rows of the multi-month gold table with that month's totals.
 
-    The table is partitioned by (year, month); the month's partition is replaced, even if the
-    month has no valid trips any more. Other months are untouched. Returns the whole table.
+    A missing table is first filled with all other file months. The month switches to its new rows, if
+    any, once they are complete, and other months are untouched. Returns the whole table.
     """
     ws = resolve(spark, data_dir, workspace)
-    month_silver = lakehouse.silver(_trips(spark, data_dir, year, month))
-    totals = lakehouse.gold_by_month(month_silver).select("year", "month", *GOLD_KEYS, *GOLD_MEASURES)
-    replace_partition(totals, ws.path("gold_trips_by_month"), {"year": year, "month": month})
-    return read_back(ws, "gold_trips_by_month", totals.schema)
+    path, chosen = ws.path("gold_trips_months"), (F.col("year") == year) & (F.col("month") == month)
+    schema = gold_by_month(spark, data_dir).schema
+    if current_versions(spark, path, schema, MONTH).isEmpty():
+        others = [tuple(r) for r in _trips(spark, data_dir).where(~chosen).select(*MONTH).distinct().collect()]
+        switch_partitions(gold_by_month(spark, data_dir).where(~chosen), path, MONTH, others)
+    totals = lakehouse.gold_by_month(lakehouse.silver(_trips(spark, data_dir, year, month)))
+    switch_partitions(totals.select(schema.fieldNames()), path, MONTH, [(year, month)])
+    return read_partitions(spark, path, schema, MONTH)
+
+
+def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly departures, arrivals and running surplus of cabs per zone and day."""
+    return trip_reports.cab_balance(_silver_all(spark, data_dir))
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

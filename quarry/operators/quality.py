@@ -8,9 +8,9 @@ value held by a large share of rows does not load one task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -30,6 +30,19 @@ def count_failures(df: DataFrame, tests: Mapping[str, Column]) -> DataFrame:
     return _rows_per_name(counts, list(tests), "test_name", "failures")
 
 
+def observe_failures(df: DataFrame, tests: Mapping[str, Column]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """Count failures while ``df`` is written, without reading it again.
+
+    Returns the rows to write and a function that gives the same table as :func:`count_failures` once they are written.
+    """
+    seen = Observation()
+
+    def report() -> DataFrame:
+        return df.sparkSession.createDataFrame([(name, seen.get[name]) for name in tests], "test_name string, failures bigint")
+
+    return df.observe(seen, *[F.count_if(~pred).alias(name) for name, pred in tests.items()]), report
+
+
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: ``column_name``, ``null_rows`` and ``passed`` (no nulls). NaN is not null."""
     columns = list(columns or df.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import utc_date_of_millis
-from quarry.functions.json import utf8_text, with_parsed_json
+from quarry.functions.json import is_json_object, utf8_text, with_parsed_json
 from quarry.schemas import CHANGE_ENVELOPE_SCHEMA, CHANGE_KEY_SCHEMA
 
 SERVER = "dbserver1"
@@ -102,15 +102,21 @@ def route_tables(messages: DataFrame, allow_list: Sequence[str] = DEFAULT_ALLOW_
                     F.concat(F.col("source.name"), F.lit("."), qualified).alias("route")))
 
 
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Events with an id, exact copies as one that stands at its first offset: id, op, ts_ms, name, offset."""
+    return (events.where(F.col("id").isNotNull())
+            .groupBy("id", "op", "ts_ms", F.col("after.name").alias("name"), F.xxhash64("key", "value").alias("message"))
+            .agg(F.min("offset").alias("offset")).drop("message"))
+
+
 def state_rows(events: DataFrame) -> DataFrame:
     """The last event per id as a state row: id, name, deleted flag and its version.
 
     Rows keep deletes (as ``deleted``) so a later, older redelivery can never bring a
     deleted id back when the rows are merged into a stored state table.
     """
-    last = F.max_by(F.struct("op", F.col("after.name").alias("name")), F.col("version"))
-    return (events.where(F.col("id").isNotNull()).groupBy("id")
-            .agg(last.alias("_l"), F.max("version").alias("version"))
+    once = distinct_events(events).withColumn("version", F.struct("ts_ms", "offset"))
+    return (once.groupBy("id").agg(F.max_by(F.struct("op", "name"), "version").alias("_l"), F.max("version").alias("version"))
             .select("id", F.col("_l.name").alias("name"), (F.col("_l.op") == "d").alias("deleted"), "version"))
 
 
@@ -150,6 +156,26 @@ def raw_values(messages: DataFrame, topic: str = STUDENT_TOPIC) -> DataFrame:
             .select(F.col("value").cast("string").alias("raw")))
 
 
+def field_changes(messages: DataFrame) -> DataFrame:
+    """Every field that an event changed, whatever its table: old and new value beside the event's place and key.
+
+    Rows are read as maps from field name to text, so tables need no declared columns: strings are
+    decoded, other values keep their JSON text, and a missing field counts as null. Exact copies of a
+    message count once, at their first place.
+    """
+    once = (messages.where(F.col("value").isNotNull()).groupBy("topic", "key", "value")
+            .agg(F.min(F.struct("partition", "offset")).alias("first")).where(is_json_object(utf8_text("value"))))
+    rows = "map<string, string>"
+    parsed = with_parsed_json(once, utf8_text("value"), f"before {rows}, after {rows}, op string, ts_ms bigint", "e").where("e.op is not null")
+    none = F.expr("cast(map() as map<string, string>)")
+    images = parsed.select("topic", "first.*", utf8_text("key").alias("row_key"), "e.op", "e.ts_ms",
+                           F.coalesce("e.before", none).alias("before"), F.coalesce("e.after", none).alias("after"))
+    fields = images.withColumn("field", F.explode(F.array_union(F.map_keys("before"), F.map_keys("after"))))
+    return (fields.select("topic", "partition", "offset", "row_key", "op", "ts_ms", "field", F.expr("before[field]").alias("old_value"),
+                          F.expr("after[field]").alias("new_value"))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
 # DuckDB statements over the views ``student_changes`` and ``student_snapshots``, for tests.
 CDC_EVENTS_SQL = """(SELECT "partition", "offset", "key", "value", topic, j,
     CAST(j->>'$.op' AS VARCHAR) AS op, CAST(j->>'$.ts_ms' AS BIGINT) AS ts_ms,
@@ -174,6 +200,14 @@ SELECT CAST(to_timestamp(ts_ms / 1000) AS DATE) AS day, op, count(*) AS events,
        count(DISTINCT CASE WHEN op = 'd' THEN before_id ELSE after_id END) AS ids
 FROM (SELECT DISTINCT ON ("key", "value") * FROM {CDC_EVENTS_SQL}) GROUP BY ALL
 """
+CDC_FIELD_CHANGES_SQL = """
+WITH once AS (SELECT topic, "key", value, min(("partition", "offset")) AS first FROM student_changes WHERE value IS NOT NULL GROUP BY ALL),
+     e AS (SELECT topic, first[1] AS "partition", first[2] AS "offset", decode("key") AS row_key, CAST(decode(value) AS JSON) AS j FROM once),
+     f AS (SELECT *, unnest(list_distinct(coalesce(json_keys(j, '$.before'), []) || coalesce(json_keys(j, '$.after'), []))) AS field FROM e),
+     v AS (SELECT topic, "partition", "offset", row_key, j->>'$.op' AS op, CAST(j->>'$.ts_ms' AS BIGINT) AS ts_ms, field,
+                  j->'before'->>field AS old_value, j->'after'->>field AS new_value FROM f)
+SELECT * FROM v WHERE old_value IS DISTINCT FROM new_value
+"""
 CDC_RAW_LANDING_SQL = """
 SELECT decode(value) AS raw FROM student_changes WHERE topic = 'dbserver1.public.student' AND value IS NOT NULL
 """

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.plans.cdc import CDC_EVENTS_SQL
+from quarry.plans.cdc import CDC_EVENTS_SQL, distinct_events
 
 DAY_MS = 86_400_000
 
@@ -35,8 +35,8 @@ def history(events: DataFrame) -> DataFrame:
     id starts one even under its old name. Events without an id or a time are left out.
     """
     present = F.col("op").isNull() | (F.col("op") != "d")
-    state = F.struct(present.alias("present"), F.when(present, F.col("after.name")).alias("name"))
-    moments = (events.where(F.col("id").isNotNull() & F.col("ts_ms").isNotNull())
+    state = F.struct(present.alias("present"), F.when(present, F.col("name")).alias("name"))
+    moments = (distinct_events(events).where(F.col("ts_ms").isNotNull())
                .groupBy("id", "ts_ms").agg(F.max_by(state, F.col("offset")).alias("state")))
     absent = F.struct(F.lit(False).alias("present"), F.lit(None).cast("string").alias("name"))
     changes = (_with_previous(moments, F.col("ts_ms"), "state", "before")

@@ -143,6 +143,23 @@ def payment_mix(silver_trips: DataFrame) -> DataFrame:
         (F.col("total_fare") / F.sum("total_fare").over(month)).alias("fare_share"))
 
 
+def cab_balance(silver_trips: DataFrame) -> DataFrame:
+    """Cabs leaving and reaching each zone per date and hour, and how many more came than left since midnight.
+
+    Every trip leaves its pick-up zone at its pick-up time and reaches its drop-off zone at its drop-off
+    time. Hours without either have no row.
+    """
+    moves = F.array(F.struct(F.col("PULocationID").alias("zone"), F.col("tpep_pickup_datetime").alias("at"), F.lit(1).alias("left")),
+                    F.struct(F.col("DOLocationID").alias("zone"), F.col("tpep_dropoff_datetime").alias("at"), F.lit(0).alias("left")))
+    hours = (silver_trips.select(F.explode(moves).alias("m")).select("m.*")
+             .groupBy("zone", F.to_date("at").alias("date"), F.hour("at").alias("hour"))
+             .agg(F.sum("left").alias("departures"), F.sum(1 - F.col("left")).alias("arrivals")))
+    # At most 24 rows a zone and day reach the window.
+    day = Window.partitionBy("zone", "date").orderBy("hour")
+    return hours.withColumn("surplus", F.sum(F.col("arrivals") - F.col("departures")).over(day))
+
+
+
 # DuckDB statements over the view ``trip_records``, for tests.
 _SILVER = """(SELECT *, round(epoch(tpep_dropoff_datetime - tpep_pickup_datetime) / 60.0, 2) AS trip_duration_minutes,
   CASE WHEN fare_amount > 50 THEN 'High' WHEN fare_amount > 20 THEN 'Medium' ELSE 'Low' END AS fare_category,
@@ -198,3 +215,11 @@ SELECT PULocationID, weekday, hour(tpep_pickup_datetime) AS hour, count(*) AS tr
 FROM trip_records JOIN weekdays ON weekday = isodow(tpep_pickup_datetime)
 WHERE trip_distance > 0 AND fare_amount > 0 GROUP BY ALL
 """
+CAB_BALANCE_SQL = """
+WITH v AS (SELECT * FROM trip_records WHERE trip_distance > 0 AND fare_amount > 0),
+     m AS (SELECT PULocationID AS zone, tpep_pickup_datetime AS t, 1 AS d, 0 AS a FROM v
+           UNION ALL SELECT DOLocationID, tpep_dropoff_datetime, 0, 1 FROM v),
+     h AS (SELECT zone, CAST(t AS DATE) AS date, CAST(hour(t) AS INTEGER) AS hour, CAST(sum(d) AS BIGINT) AS departures,
+                  CAST(sum(a) AS BIGINT) AS arrivals FROM m GROUP BY ALL)
+SELECT *, CAST(sum(arrivals - departures) OVER (PARTITION BY zone, date ORDER BY hour) AS BIGINT) AS surplus FROM h
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quarry.operators.keyed import merge_keyed
+from quarry.operators.keyed import merge_batch
 from quarry.plans import cdc
 from quarry.streaming.runner import run_available
 
@@ -32,6 +32,6 @@ def maintain_state(messages: DataFrame, table_path: str, checkpoint: str, topic:
     events = cdc.student_events(messages, topic)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(cdc.state_rows(batch), table_path, ["id"], "version")
+        merge_batch(cdc.state_rows(batch), batch_id, table_path, ["id"], "version")
 
     return run_available(events.writeStream.foreachBatch(upsert), checkpoint, available_now)

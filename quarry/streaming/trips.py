@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.keyed import merge_keyed
+from quarry.operators.keyed import merge_batch
 from quarry.plans import lakehouse
 from quarry.schemas import GOLD_KEYS
 from quarry.streaming.runner import require_own_checkpoint, run_available
@@ -34,7 +34,7 @@ def maintain_gold(trips_stream: DataFrame, table_path: str, checkpoint: str, ava
     totals = lakehouse.gold_totals(lakehouse.silver(trips_stream))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch.withColumn("_batch", F.lit(batch_id)), table_path, GOLD_KEYS, NEWEST_BATCH)
+        merge_batch(batch.withColumn("_batch", F.lit(batch_id)), batch_id, table_path, GOLD_KEYS, NEWEST_BATCH)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
     return run_available(writer, checkpoint, available_now)

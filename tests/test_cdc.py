@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.jobs import cdc as jobs
 from quarry.operators.keyed import read_keyed
 from quarry.plans import cdc
+from quarry.plans.cdc_history import history
 from quarry.sources.topics import Topic, stream_messages
 from quarry.streaming import cdc as streams
 from tests.compare import assert_same_rows, duckdb_tables, rows_of_duckdb, rows_of_spark
@@ -104,7 +105,7 @@ CASES = [
     (jobs.snapshot_events, cdc.CDC_SNAPSHOT_SQL, False), (jobs.capture_changes, cdc.CDC_CAPTURE_CHANGES_SQL, False),
     (jobs.route_tables, cdc.CDC_ROUTE_TABLES_SQL, False), (jobs.parse_envelope, cdc.CDC_PARSE_ENVELOPE_SQL, False),
     (jobs.current_state, cdc.CDC_CURRENT_STATE_SQL, True), (jobs.state_at_time, cdc.CDC_STATE_AT_TIME_SQL, False),
-    (jobs.change_counts, cdc.CDC_CHANGE_COUNTS_SQL, False),
+    (jobs.change_counts, cdc.CDC_CHANGE_COUNTS_SQL, False), (jobs.field_changes, cdc.CDC_FIELD_CHANGES_SQL, False),
     (jobs.snapshot_reconcile, cdc.CDC_SNAPSHOT_RECONCILE_SQL, False),
     (jobs.raw_landing, cdc.CDC_RAW_LANDING_SQL, True), (jobs.stream_current_state, cdc.CDC_CURRENT_STATE_SQL, True),
 ]
@@ -128,3 +129,24 @@ def test_change_log_replays_to_the_new_snapshot(spark, sf001, workspace):
     new = spark.read.parquet(f"{sf001}/student_snapshots.parquet").where("snapshot_id = 2").select("id", "name")
     assert replayed.exceptAll(new).isEmpty() and new.exceptAll(replayed).isEmpty()
     assert landed.where(~F.col("topic").eqNullSafe(F.lit(TOPIC))).isEmpty()
+
+
+def test_late_copy_of_an_event_at_the_same_moment_changes_nothing(spark):
+    older, newer = change("u", (1, "a"), (1, "b"), 500, 1), change("u", (1, "b"), (1, "c"), 500, 2)
+    copy = change("u", (1, "a"), (1, "b"), 500, 9)
+    events = cdc.student_events(messages_df(spark, [older, newer, copy]))
+    assert [(r.id, r.name) for r in cdc.live_rows(cdc.state_rows(events)).collect()] == [(1, "c")]
+    assert [(r.name, r.valid_from_ms, r.valid_to_ms) for r in history(events).collect()] == [("c", 500, None)]
+
+
+def test_field_changes_need_no_declared_columns(spark):
+    # Invented rows of two tables.
+    events = [{"before": None, "after": {"id": 1, "new column": {"a": [1, None]}, "gone": None}, "op": "c", "ts_ms": 5},
+              {"before": {"id": 1, "old": "A"}, "after": {"id": 1, "old": "", "flag": True}, "op": "u", "ts_ms": 6},
+              {"before": {"id": 1, "old": "x"}, "after": {"id": 1, "old": "x"}, "op": "u", "ts_ms": 7},
+              {"before": {"id": 1}, "after": None, "op": "d", "ts_ms": 8}]
+    rows = [message(e, offset=k, key={"id": 1}, topic=f"t{k % 2}") for k, e in enumerate(events)] + [message(events[0], offset=9, key={"id": 1}, topic="t0")]
+    got = {(r.offset, r.row_key, r.op, r.field, r.old_value, r.new_value) for r in cdc.field_changes(messages_df(spark, rows)).collect()}
+    key = '{"id": 1}'
+    assert got == {(0, key, "c", "id", None, "1"), (0, key, "c", "new column", None, '{"a":[1,null]}'), (1, key, "u", "old", "A", ""),
+                   (1, key, "u", "flag", None, "true"), (3, key, "d", "id", "1", None)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,3 +87,27 @@ def test_new_checkpoint_over_a_filled_table_is_refused(spark, workspace):
         require_own_checkpoint(spark, path, checkpoint)
     spark.range(1).write.parquet(f"{checkpoint}/metadata")
     require_own_checkpoint(spark, path, checkpoint)
+
+
+def test_compaction_between_batches_loses_nothing(spark, workspace, monkeypatch):
+    from quarry.operators import keyed
+
+    path = workspace.path("compacting")
+
+    def rows():
+        return sorted(map(tuple, read_keyed(spark, path, SCHEMA, ["k"], "ver").collect()))
+
+    for batch_id in range(9):
+        batch = spark.createDataFrame([("a", f"a{batch_id}", batch_id), (f"k{batch_id}", "x", 0)], SCHEMA).coalesce(1)
+        for _ in range(2):  # every batch comes twice, as after a failure
+            keyed.merge_batch(batch, batch_id, path, ["k"], "ver", compact_every=3)
+        assert rows() == sorted([("a", f"a{batch_id}", batch_id), *[(f"k{i}", "x", 0) for i in range(batch_id + 1)]])
+        live = spark.read.schema(SCHEMA).parquet(keyed._live_folder(spark, path))
+        assert len(live.inputFiles()) <= 2 * 3 + 4  # two files a batch, and those of a compaction
+    before = rows()
+    with monkeypatch.context() as patch:  # the winners are written, but the run ends before the handover
+        patch.setattr(keyed.uuid, "uuid4", lambda: type("Id", (), {"hex": "lost"}))
+        patch.setattr(spark, "createDataFrame", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            keyed.compact_in_place(spark, path, SCHEMA, ["k"], "ver")
+    assert rows() == before

@@ -5,10 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.functions.dates import months_before
 from quarry.jobs import lake as jobs
+from quarry.jobs import trips as trip_jobs
 from quarry.plans import lake
+from quarry.sinks import partitions
+from quarry.sinks.partitions import read_partitions, switch_partitions
 from quarry.sources.listing import list_files
 from tests.compare import assert_same_rows, duckdb_tables, rows_of_duckdb, rows_of_spark
 from tests.helpers import trip, trips_df, write_table
@@ -108,3 +112,57 @@ def test_loader_today_matches_sql(spark, sf0001, workspace):
     con = duckdb_tables(sf0001, ["lake_objects", "trip_records"])
     got = jobs.load_new_month(spark, sf0001, workspace=workspace)
     assert_same_rows(rows_of_spark(got), rows_of_duckdb(con, lake.LOAD_NEW_MONTH_SQL))
+
+
+def _update_inputs(spark, folder, etags, trips):
+    files = [("trip-data", f"yellow_tripdata_{m}.parquet", 1, dt.datetime(2025, 3, 1), etag) for m, etag in etags.items()]
+    write_table(spark.createDataFrame(files, "bucket string, key string, size bigint, last_modified timestamp_ntz, etag string"), folder, "lake_objects")
+    write_table(trips_df(spark, trips), folder, "trip_records")
+
+
+def test_update_loads_changed_months_only(spark, table_dir, workspace):
+    february = [trip(month="02"), trip(month="02", fare_amount=-1.0), trip(month="02", tpep_dropoff_datetime=dt.datetime(2025, 1, 1))]
+    _update_inputs(spark, table_dir, {"2025-01": "a", "2025-02": "b", "2025-03": "c"}, [trip(month="01"), *february])
+
+    def run():
+        rows = jobs.update_lake(spark, table_dir, workspace).orderBy("month").collect()
+        return [tuple(r)[1:] for r in rows]
+
+    assert run() == [("01", "loaded", 1, 1, 0), ("02", "loaded", 3, 2, 1), ("03", "loaded", 0, 0, 0)]
+    assert run() == [(m, "unchanged", 0, 0, 0) for m in ("01", "02", "03")]
+    # January changes without a new etag and must not be read; February is issued again, without valid trips.
+    _update_inputs(spark, table_dir, {"2025-01": "a", "2025-02": "B", "2025-03": "c"}, [trip(month="01")] * 5 + [trip(month="02", trip_distance=0.0)])
+    assert run() == [("01", "unchanged", 0, 0, 0), ("02", "reloaded", 1, 0, 0), ("03", "unchanged", 0, 0, 0)]
+    schema = trip_jobs.gold_by_month(spark, table_dir).schema
+    assert [(r.month, r.trip_count) for r in read_partitions(spark, workspace.path("lake_gold"), schema, ["year", "month"]).collect()] == [("01", 1)]
+
+
+def test_updated_gold_equals_all_months(spark, sf0001, workspace):
+    jobs.update_lake(spark, sf0001, workspace)
+    expected = trip_jobs.gold_by_month(spark, sf0001)
+    gold = read_partitions(spark, workspace.path("lake_gold"), expected.schema, ["year", "month"])
+    assert_same_rows(rows_of_spark(gold), rows_of_spark(expected))
+
+
+def test_interrupted_switch_leaves_the_old_month(spark, workspace, monkeypatch):
+    path, keys = workspace.path("months"), ["year", "month"]
+    old = spark.createDataFrame([(1, 2025, "01"), (2, 2025, "02")], "v int, year bigint, month string")
+    switch_partitions(old, path, keys, [(2025, "01"), (2025, "02")])
+
+    def rows():
+        return sorted(map(tuple, read_partitions(spark, path, old.schema, keys).collect()))
+
+    new = spark.createDataFrame([(3, 2025, "02"), (4, 2025, "02")], old.schema)
+    failing = new.withColumn("v", F.when(F.col("v") == 4, F.raise_error(F.lit("the task is lost")).cast("int")).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="the task is lost"):
+        switch_partitions(failing, path, keys, [(2025, "02")])
+    assert rows() == [(1, 2025, "01"), (2, 2025, "02")]
+    with monkeypatch.context() as patch:  # all rows are written, but the run ends before they are recorded
+        patch.setattr(partitions, "merge_keyed", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            switch_partitions(new, path, keys, [(2025, "02")])
+    assert rows() == [(1, 2025, "01"), (2, 2025, "02")]
+    switch_partitions(new, path, keys, [(2025, "02")])
+    assert rows() == [(1, 2025, "01"), (3, 2025, "02"), (4, 2025, "02")]
+    assert read_partitions(spark, path, old.schema, keys, [(2025, "01")]).count() == 1
+    assert {r.month for r in partitions.superseded(spark, path, old.schema, keys).collect()} == {"02"}

@@ -59,7 +59,7 @@ def test_users_batch_replayed_after_crash_lands_once(spark, table_dir, workspace
 def test_state_merge_replayed_after_crash_is_unchanged(spark, sf0001, workspace, monkeypatch):
     topic = Topic.landed(f"{sf0001}/student_changes.parquet")
     path, ck = workspace.path("state"), workspace.checkpoint("state")
-    monkeypatch.setattr(cdc_streams, "merge_keyed", CrashOnce(cdc_streams.merge_keyed))
+    monkeypatch.setattr(cdc_streams, "merge_batch", CrashOnce(cdc_streams.merge_batch))
     with pytest.raises(StreamingQueryException):
         cdc_streams.maintain_state(stream_messages(spark, topic), path, ck)
     monkeypatch.undo()

@@ -151,6 +151,7 @@ CASES = [
     (jobs.daily_summary, trip_reports.TRIPS_DAILY_SUMMARY_SQL, False),
     (jobs.fare_category_counts, trip_reports.FARE_CATEGORY_COUNTS_SQL, False),
     (jobs.payment_mix, trip_reports.TRIPS_PAYMENT_MIX_SQL, False),
+    (jobs.zone_cab_balance, trip_reports.CAB_BALANCE_SQL, False),
     (jobs.stream_silver, lakehouse.SILVER_ALL_MONTHS_SQL, True),
     (jobs.stream_gold, lakehouse.GOLD_TRIPS_ALL_MONTHS_SQL, True),
 ]
@@ -254,4 +255,21 @@ def test_a_month_issued_again_without_valid_trips_loses_its_old_rows(spark, work
         silver = jobs.silver_all_months(spark, folder, workspace=workspace)
         gold = jobs.gold_month_merge(spark, folder, 2025, "04", workspace=workspace)
     assert [r.month for r in silver.collect()] == ["05"]
-    assert gold.count() == 0
+    assert [r.month for r in gold.collect()] == ["05"]
+
+
+@pytest.mark.parametrize("year, month", [(2025, "04"), (2024, "01"), (2025, "06")])
+def test_merging_any_month_gives_all_months(spark, sf0001, workspace, year, month):
+    for _ in range(2):
+        merged = jobs.gold_month_merge(spark, sf0001, year, month, workspace)
+        assert_same_rows(rows_of_spark(merged), rows_of_spark(jobs.gold_by_month(spark, sf0001)))
+
+
+def test_month_build_leaves_tables_view_and_report(spark, sf0001, workspace):
+    gold = rows_of_spark(jobs.month_build(spark, sf0001, workspace=workspace))
+    bronze, silver, report = (spark.read.parquet(workspace.path(t)) for t in ("bronze_trips", "silver_trips", "trips_tests"))
+    raw = jobs.read_raw_trips(spark, sf0001).where("year = 2025 AND month = '04'")
+    assert bronze.exceptAll(raw).isEmpty() and bronze.count() == raw.count()
+    assert_same_rows(rows_of_spark(silver), rows_of_spark(lakehouse.silver(raw)))
+    assert_same_rows(rows_of_spark(report), rows_of_spark(lakehouse.trip_tests(silver)))
+    assert_same_rows(gold, rows_of_spark(spark.table("gold_trips")))

@@ -230,7 +230,8 @@ def test_dedup_orders_by_partition_then_offset(spark, table_dir, workspace):
 
 def test_only_one_whole_json_value_counts(spark):
     # Deliberately malformed texts, made up for this test.
-    texts = ['{"id":"a"}', '{"id":"a"} oops', '{"id":"a"}{"id":"b"}', "{'id':'c'}", '{"id":"a"}], [2', "[1]", "7", ""]
+    texts = ['{"id":"a"}', '{"id":"a"} oops', '{"id":"a"}{"id":"b"}', "{'id':'c'}", '{"id":"a"}], [2', "[1]", "7", "",
+             '{"id":"a"}, 0] trailing words', '{"id":"a"}, "x"]', '{"id": NaN}']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert [r.i for r in rows.where(is_json_object("t")).collect()] == [0]
     trailing = responses(spark, [(200, body(PERSON) + " oops"), (200, body(PERSON))])
@@ -266,3 +267,14 @@ def test_live_message_times_become_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert live.schema["timestamp"].dataType.typeName() == "timestamp_ntz"
     assert (row.wall, row.back) == ("2024-03-10 02:30:00", seconds)
+
+
+def test_every_run_accounts_for_its_responses(spark, workspace, scratch):
+    """Two runs over different responses keep all rejected ones."""
+    import tempfile
+
+    for k in range(2):
+        folder = tempfile.mkdtemp(prefix="tables-", dir=scratch)
+        write_table(responses(spark, [(200, body(PERSON)), (503, None), (200, "{")][:2 + k]), folder, "user_responses")
+        table = jobs.responses_to_table(spark, folder, workspace)
+    assert table.count() == 2 and spark.read.parquet(workspace.path("rejected_responses")).count() == 3
