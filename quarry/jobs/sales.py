@@ -95,3 +95,9 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, workspace: Workspace
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units, revenue, cost, profit and margin per region and item type over loadable lines."""
     return sales.summary(sales.typed_sales(sales.loadable(_bound(spark, data_dir))))
+
+
+def real_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per country and order year over loadable lines, in constant prices too."""
+    rows = sales.typed_sales(sales.loadable(_bound(spark, data_dir)))
+    return sales.real_revenue(rows, read_table(spark, data_dir, "inflation_observations"))

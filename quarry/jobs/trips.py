@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.keyed import read_keyed
 from quarry.operators.quality import observe_failures, with_status
 from quarry.plans import lakehouse, trip_reports
+from quarry.plans.demand_forecast import forecast_pickups
 from quarry.schemas import GOLD_KEYS, GOLD_MEASURES, SILVER_COLUMNS, TRIP_SCHEMA
 from quarry.session import Workspace, resolve
 from quarry.sinks.partitions import current_versions, read_partitions, switch_partitions
@@ -146,6 +147,13 @@ def gold_month_merge(spark: SparkSession, data_dir: str, year: int = Y, month: s
     return read_partitions(spark, path, schema, MONTH)
 
 
+def zone_demand_forecast(spark: SparkSession, data_dir: str, year: int | None = None, month: str | None = None) -> DataFrame:
+    """Expected daily pick-ups per zone in a month (default: the latest file month), from earlier months only."""
+    if year is None or month is None:
+        year, month = _trips(spark, data_dir).agg(F.max(F.struct("year", "month")).alias("m")).select("m.*").first()
+    return forecast_pickups(_silver_all(spark, data_dir), year, month)
+
+
 def zone_cab_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly departures, arrivals and running surplus of cabs per zone and day."""
     return trip_reports.cab_balance(_silver_all(spark, data_dir))

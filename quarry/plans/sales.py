@@ -98,3 +98,42 @@ def summary(sales_rows: DataFrame) -> DataFrame:
                  F.sum("Total_Revenue").alias("revenue"), F.sum("Total_Cost").alias("cost"),
                  F.sum("Total_Profit").alias("profit"))
             .withColumn("margin", F.when(F.col("revenue") != 0, F.col("profit") / F.col("revenue"))))
+
+
+def real_revenue(sales_rows: DataFrame, observations: DataFrame, indicator: str = "CPI.ANNUAL.PCT") -> DataFrame:
+    """Revenue per country and order year, and the same in prices of the latest order year.
+
+    Order lines that are equal in all columns count once. Prices rise by each year's inflation rate after the
+    order year; the largest rate of a year counts, and 0 means that there is none. ``real_revenue`` is null
+    if a rate on the way, the order's year or the country's code is unknown.
+    """
+    year = F.year(F.try_to_timestamp("Order_Date", F.lit("M/d/yyyy"))).alias("order_year")
+    totals = sales_rows.distinct().groupBy("Country", year).agg(F.sum("Total_Revenue").cast("double").alias("revenue")).checkpoint()
+    base_year = totals.agg(F.max("order_year")).first()[0]
+    codes = (observations.groupBy(F.col("country_name").alias("Country")).agg(F.min("country_code").alias("country_code"), F.max("country_code").alias("other"))
+             .where("country_code = other").drop("other"))
+    rates = (observations.where((F.col("indicator_code") == indicator) & (F.col("inflation_rate") != 0))
+             .groupBy("country_code", "year").agg(F.max("inflation_rate").alias("rate")))
+    later = F.when(F.col("order_year") < base_year, F.sequence(F.col("order_year") + 1, F.lit(base_year)))
+    coded = totals.join(codes, "Country", "left")
+    growth = (coded.withColumn("year", F.explode(later)).join(rates, ["country_code", "year"])
+              .groupBy("Country", "order_year").agg(F.product(1 + F.col("rate") / 100).alias("growth"), F.count("*").alias("known")))
+    joined = coded.join(growth, ["Country", "order_year"], "left")
+    complete = F.col("country_code").isNotNull() & (F.coalesce("known", F.lit(0)) == F.lit(base_year) - F.col("order_year"))
+    return joined.select("Country", "order_year", "country_code", F.lit(base_year).cast("int").alias("base_year"), "revenue",
+                         F.when(complete, F.col("revenue") * F.coalesce("growth", F.lit(1.0))).alias("real_revenue"))
+
+
+# DuckDB statement over the views ``sales`` (loaded lines) and ``inflation_observations``, for tests.
+REAL_REVENUE_SQL = """
+WITH s AS (SELECT Country, year(try_strptime(Order_Date, '%m/%d/%Y')) AS order_year, sum(Total_Revenue) AS revenue
+           FROM (SELECT DISTINCT * FROM sales) GROUP BY ALL),
+     b AS (SELECT max(order_year) AS base_year FROM s),
+     c AS (SELECT country_name, min(country_code) AS code FROM inflation_observations GROUP BY 1 HAVING count(DISTINCT country_code) = 1),
+     r AS (SELECT country_code, year, max(inflation_rate) AS rate FROM inflation_observations
+           WHERE indicator_code = 'CPI.ANNUAL.PCT' AND inflation_rate <> 0 GROUP BY ALL)
+SELECT Country, CAST(order_year AS INTEGER) AS order_year, code AS country_code, CAST(base_year AS INTEGER) AS base_year, revenue,
+       CASE WHEN code IS NOT NULL AND (SELECT count(*) FROM r WHERE country_code = code AND year > order_year AND year <= base_year) = base_year - order_year
+            THEN revenue * coalesce((SELECT product(1 + rate / 100) FROM r WHERE country_code = code AND year > order_year AND year <= base_year), 1) END AS real_revenue
+FROM s CROSS JOIN b LEFT JOIN c ON c.country_name = s.Country
+"""

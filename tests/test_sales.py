@@ -7,9 +7,12 @@ import re
 import tempfile
 from collections import Counter
 
+import pytest
+
 from quarry.jobs import sales as jobs
 from quarry.plans import sales
 from quarry.schemas import SALES_COLUMNS, SALES_RENAMED_HEADERS
+from tests.compare import assert_same_rows, duckdb_tables, rows_of_duckdb, rows_of_spark
 from tests.helpers import write_table
 
 INTEGER = re.compile(r"^[+-]?[0-9]+$")
@@ -140,3 +143,23 @@ def test_text_lines_are_not_shuffled_to_meet_their_headers(spark, sf001, workspa
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "sf001", "odd"])
+def test_real_revenue_matches_sql(spark, request, scale):
+    data_dir = request.getfixturevalue(scale)
+    con = duckdb_tables(data_dir, ["inflation_observations"])
+    loaded = jobs.load_sales(spark, data_dir).toPandas()
+    con.register("sales", loaded)
+    assert_same_rows(rows_of_spark(jobs.real_revenue(spark, data_dir)), rows_of_duckdb(con, sales.REAL_REVENUE_SQL))
+
+
+def test_real_revenue_needs_every_rate(spark):
+    # Invented countries and orders.
+    columns = sales.SALES_SCHEMA.fieldNames()
+    orders = [("A", "1/2/2010", 100.0), ("A", "1/2/2010", 100.0), ("A", "12/31/2012", 10.0), ("A", "2/30/2011", 5.0), ("B", "1/1/2010", 7.0), ("C", "1/1/2012", 1.0)]
+    rows = spark.createDataFrame([tuple({"Country": c, "Order_Date": d, "Total_Revenue": r}.get(x) for x in columns) for c, d, r in orders], sales.SALES_SCHEMA)
+    rates = [("a", "A", 2011, 10.0), ("a", "A", 2011, 0.0), ("a", "a", 2012, 100.0), ("b", "B", 2011, 3.0), ("b", "B", 2012, 0.0)]
+    observed = spark.createDataFrame([(*r, "CPI.ANNUAL.PCT") for r in rates], "country_code string, country_name string, year int, inflation_rate double, indicator_code string")
+    got = {(r.Country, r.order_year): (r.revenue, r.real_revenue and round(r.real_revenue, 9)) for r in sales.real_revenue(rows, observed).collect()}
+    assert got == {("A", 2010): (100.0, 220.0), ("A", 2012): (10.0, 10.0), ("A", None): (5.0, None), ("B", 2010): (7.0, None), ("C", 2012): (1.0, None)}

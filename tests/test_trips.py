@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.jobs import trips as jobs
 from quarry.plans import lakehouse, trip_reports
+from quarry.plans.demand_forecast import forecast_pickups
 from tests.compare import assert_same_rows, duckdb_tables, rows_of_duckdb, rows_of_spark
 from tests.helpers import trip, trips_df, write_table
 
@@ -273,3 +274,32 @@ def test_month_build_leaves_tables_view_and_report(spark, sf0001, workspace):
     assert_same_rows(rows_of_spark(silver), rows_of_spark(lakehouse.silver(raw)))
     assert_same_rows(rows_of_spark(report), rows_of_spark(lakehouse.trip_tests(silver)))
     assert_same_rows(gold, rows_of_spark(spark.table("gold_trips")))
+
+
+@pytest.mark.parametrize("scale", ["sf0001", "sf001", "sf01"])
+def test_forecast_is_as_good_as_plain_means_and_sees_no_later_trips(spark, request, scale):
+    import calendar
+    import datetime as dt
+
+    data_dir = request.getfixturevalue(scale)
+    trips = lakehouse.silver(jobs.read_raw_trips(spark, data_dir)).groupBy("year", "month", "PULocationID", "trip_date").count().toPandas()
+    months = sorted(set(zip(trips.year, trips.month)))
+    target, earlier = months[-1], months[:-1]
+    days = {m: calendar.monthrange(int(m[0]), int(m[1]))[1] for m in months}
+    file_month = list(zip(trips.year, trips.month))
+    expected = {(r.PULocationID, r.trip_date): r.expected_trips for r in jobs.zone_demand_forecast(spark, data_dir).collect()}
+    zones = set(trips[[m in earlier for m in file_month]].PULocationID)
+    dates = [dt.date(int(target[0]), int(target[1]), d + 1) for d in range(days[target])]
+    assert set(expected) == {(z, d) for z in zones for d in dates} and min(expected.values()) >= 0
+    actual = {(z, d): n for z, d, n in trips[[m == target for m in file_month]][["PULocationID", "trip_date", "count"]].itertuples(index=False)}
+
+    def error(guess):
+        return sum((guess(z, d) - actual.get((z, d), 0)) ** 2 for z, d in expected)
+
+    def mean_of(chosen):
+        sums = trips[[m in chosen for m in file_month]].groupby("PULocationID")["count"].sum() / sum(days[m] for m in chosen)
+        return lambda z, d: sums.get(z, 0.0)
+
+    assert error(lambda z, d: expected[z, d]) <= 1.02 * min(error(mean_of(earlier)), error(mean_of(earlier[-1:])))
+    cut = lakehouse.silver(jobs.read_raw_trips(spark, data_dir).where(F.struct("year", "month") < F.struct(F.lit(int(target[0])).cast("bigint"), F.lit(target[1]))))
+    assert {(r.PULocationID, r.trip_date): r.expected_trips for r in forecast_pickups(cut, int(target[0]), target[1]).collect()} == expected
