@@ -23,6 +23,7 @@ SERVER = "dbserver1"
 SCHEMA = "public"
 TABLE = "student"
 STUDENT_TOPIC = f"{SERVER}.{SCHEMA}.{TABLE}"
+IDS_PER_RANGE = 1024
 DEFAULT_ALLOW_LIST = (f"{SCHEMA}.{TABLE}",)
 
 
@@ -42,12 +43,31 @@ def snapshot_events(snapshot: DataFrame, topic: str = STUDENT_TOPIC) -> DataFram
         image(F.col("id"), F.col("name")).alias("after"), F.lit(topic).alias("topic"))
 
 
+def _range_digests(snapshot: DataFrame, name: str) -> DataFrame:
+    """One row per range of ids: how many rows it has, and two sums over hashes of them."""
+    return (snapshot.groupBy(id_range("id").alias(f"{name}_range"))
+            .agg(F.struct(F.count("*"), F.bit_xor(F.xxhash64("id", "name", F.isnull("name"))), F.sum(F.hash("name", "id").cast("long"))).alias(name)))
+
+
+def id_range(column: str | Column) -> Column:
+    return F.floor((F.col(column) if isinstance(column, str) else column) / IDS_PER_RANGE)
+
+
+def differing_ranges(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Ranges of ids in which the snapshots differ. Ids that are null match nothing, so theirs always does."""
+    o, n = _range_digests(old, "old"), _range_digests(new, "new")
+    joined = o.join(n, F.col("old_range") == F.col("new_range"), "full_outer")
+    return joined.where(~F.col("old").eqNullSafe(F.col("new"))).select(F.coalesce("old_range", "new_range").alias("range")).distinct()
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame, topic: str = STUDENT_TOPIC) -> DataFrame:
     """Insert, update and delete events that turn snapshot ``old`` into ``new``.
 
-    A full outer join on id (a sort-merge join hash-partitioned on the unique id);
-    names compare null-safely, so null vs '' is a change and an unchanged id gives no row.
+    Digests per range of ids are compared first, and only rows of ranges that differ are joined. That is a full
+    outer join on id; names compare null-safely, so null vs '' is a change and an unchanged id gives no row.
     """
+    ranges = differing_ranges(old, new)
+    old, new = (table.join(ranges, id_range(table["id"]).eqNullSafe(ranges["range"]), "left_semi") for table in (old, new))
     o = old.select(F.col("id").alias("o_id"), F.col("name").alias("o_name"))
     n = new.select(F.col("id").alias("n_id"), F.col("name").alias("n_name"))
     joined = o.join(n, o["o_id"] == n["n_id"], "full_outer")

@@ -57,6 +57,14 @@ def gold_by_month(silver_trips: DataFrame) -> DataFrame:
     return gold_totals(silver_trips, ("year", "month"))
 
 
+def combine_months(monthly: DataFrame) -> DataFrame:
+    """Gold totals over all months from stored totals per month; no trip is read again."""
+    trips = F.sum("trip_count")
+    return (monthly.groupBy(*GOLD_KEYS)
+            .agg(trips.alias("trip_count"), (F.sum(F.col("avg_trip_distance") * F.col("trip_count")) / trips).alias("avg_trip_distance"),
+                 F.sum("total_fare").alias("total_fare"), F.sum("total_tip").alias("total_tip")))
+
+
 # The layer's four row tests. The passenger-count test has always checked trip distance,
 # and keeps doing so, so its results stay comparable with earlier runs.
 def trip_test_predicates() -> dict:

@@ -150,3 +150,14 @@ def test_field_changes_need_no_declared_columns(spark):
     key = '{"id": 1}'
     assert got == {(0, key, "c", "id", None, "1"), (0, key, "c", "new column", None, '{"a":[1,null]}'), (1, key, "u", "old", "A", ""),
                    (1, key, "u", "flag", None, "true"), (3, key, "d", "id", "1", None)}
+
+
+def test_only_ranges_that_differ_are_joined(spark):
+    names = {i: f"n{i}" for i in range(5000)}
+    changed = {**names, 2000: None, 4999: "", 70_000: "new"}
+    del changed[2001]
+    old, new = (spark.createDataFrame([*rows.items(), (None, "lost")], "id long, name string") for rows in (names, changed))
+    assert {r.range for r in cdc.differing_ranges(old, new).collect()} == {1, 4, 68, None}
+    events = cdc.snapshot_diff(old, new).collect()
+    assert sorted((r.op, r.id) for r in events if r.id is not None) == [("c", 70_000), ("d", 2001), ("u", 2000), ("u", 4999)]
+    assert cdc.snapshot_diff(old.where("id is not null"), old.where("id is not null")).isEmpty()

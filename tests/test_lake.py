@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import months_before
 from quarry.jobs import lake as jobs
 from quarry.jobs import trips as trip_jobs
-from quarry.plans import lake
+from quarry.plans import lake, lakehouse
 from quarry.sinks import partitions
 from quarry.sinks.partitions import read_partitions, switch_partitions
 from quarry.sources.listing import list_files
@@ -142,6 +142,8 @@ def test_updated_gold_equals_all_months(spark, sf0001, workspace):
     expected = trip_jobs.gold_by_month(spark, sf0001)
     gold = read_partitions(spark, workspace.path("lake_gold"), expected.schema, ["year", "month"])
     assert_same_rows(rows_of_spark(gold), rows_of_spark(expected))
+    silver = lakehouse.silver(trip_jobs.read_raw_trips(spark, sf0001))
+    assert_same_rows(rows_of_spark(jobs.all_month_totals(spark, sf0001, workspace)), rows_of_spark(lakehouse.gold_totals(silver)))
 
 
 def test_interrupted_switch_leaves_the_old_month(spark, workspace, monkeypatch):
