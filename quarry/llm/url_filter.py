@@ -7,6 +7,7 @@ expressions and Spark's own feature and model stages.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import shared_root
+
 NGRAMS = (3, 4, 5)
 BUCKETS = 1 << 16
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -77,7 +80,10 @@ def fit_url_model(labelled: DataFrame, penalty: float = 0.01) -> LogisticRegress
     if rows.select("blocked").distinct().count() < 2:
         return None
     train = _with_features(rows.orderBy("host", "path", "blocked").coalesce(1))
-    return LogisticRegression(featuresCol="_features", labelCol="blocked", regParam=penalty).fit(train)
+    # A fitted model carries a summary that holds on to the session; a stored one can be sent to any task.
+    path = f"{shared_root(labelled.sparkSession)}/url-model-{uuid.uuid4().hex}"
+    LogisticRegression(featuresCol="_features", labelCol="blocked", regParam=penalty).fit(train).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def judge_urls(pages: DataFrame, model: LogisticRegressionModel | None, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:

@@ -47,6 +47,16 @@ def test_model_judges_hosts_it_has_not_seen(spark):
     assert found[4].score is None
 
 
+def test_model_works_in_a_session_that_observes_other_tables(spark):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    assert judge_urls(pages(spark, ["http://poker-casino.example.net/"]), fit_url_model(labelled(spark))).first().verdict == "block"
+
+
 def test_nothing_to_learn_and_nothing_to_judge(spark):
     assert fit_url_model(labelled(spark).where("blocked = 0")) is None
     assert judge_urls(pages(spark, ["x"]).limit(0), fit_url_model(labelled(spark))).count() == 0
