@@ -120,12 +120,13 @@ def secret_spans(docs: DataFrame, ledger_path: str | None = None, rules: tuple[R
 def redact_secrets(docs: DataFrame, ledger_path: str | None = None, rules: tuple[Rule, ...] = RULES, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in its texts replaced by ``mask``; overlapping secrets share one.
 
-    All rows, columns and texts without secrets stay as they are.
+    All rows, columns (whatever their names) and texts without secrets stay as they are.
     """
-    found = _findings(docs, ledger_path, rules).withColumnsRenamed({"blob": "_blob", "spans": "_spans"})
-    clean = F.expr(f"""aggregate(_spans, struct('' as done, 0 as at), (a, s) -> if(s.begins >= a.at,
+    text = F.col("text")
+    clean = F.expr(f"""aggregate(spans, struct('' as done, 0 as at), (a, s) -> if(s.begins >= a.at,
         struct(a.done || substring(text, a.at + 1, s.begins - a.at) || '{mask}' as done, s.ends as at),
         struct(a.done as done, greatest(a.at, s.ends) as at)), a -> a.done || substring(text, a.at + 1))""")
-    joined = docs.join(found, F.col("_blob") == _blob(F.col("text")), "left")
-    return joined.select(*[F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean).alias("text") if c == "text" else F.col(c)
+    joined = (docs.select(F.struct("*").alias("row"), text, _blob(text).alias("blob"))
+              .join(_findings(docs, ledger_path, rules), "blob", "left"))
+    return joined.select(*[(F.when(F.col("spans").isNull(), text).otherwise(clean) if c == "text" else F.col("row")[c]).alias(c)
                            for c in docs.columns])
