@@ -3,8 +3,9 @@
 Long lines are reduced to hashes, range-partitioned by hash with documents and positions in order
 below it, so a line that very many documents share spreads over several partitions. Streaming
 through a partition meets each line's first occurrence in every document; those give the number
-of documents that hold the line and the one that keeps it. The result is a bitmap of kept lines
-per document; no text moves until a caller applies the bitmaps.
+of documents that hold the line, the one that keeps it, and the ranges where it lies. A repeated
+line's verdict goes back to each of these ranges, so no task meets all copies of a common line. The
+result is a bitmap of kept lines per document; no text moves until a caller applies the bitmaps.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINE = ["line_hash", "line_check"]
 
 
-def _text(docs: DataFrame) -> DataFrame:
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return docs.withColumn("_text", text).withColumn("_text_hash", F.xxhash64("_text"))
+def _texts(docs: DataFrame, *columns: Column) -> DataFrame:
+    """``columns`` of ``docs`` beside its text and the text's hash."""
+    return (docs.select(*columns, F.coalesce(F.col("text").cast("string"), F.lit("")).alias("whole_text"))
+            .withColumn("text_hash", F.xxhash64("whole_text")))
 
 
 def _lines() -> Column:
-    return F.split("_text", "\n", -1)
+    return F.split("whole_text", "\n", -1)
 
 
 def keep_bitmaps(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
@@ -42,15 +44,19 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> Dat
     """
     shared_root(docs.sparkSession)
     key = F.translate(F.btrim("line", F.lit(_BLANKS)), _UPPER, _LOWER)
-    lines = (_text(docs.where("doc_id is not null").select("doc_id", "text"))
-             .select("doc_id", F.col("_text_hash").alias("text_hash"), F.posexplode(_lines()).alias("position", "line"))
+    # Written once: choosing the ranges reads all hashes before they are dealt, and shouldn't split the texts again.
+    lines = (_texts(docs.where("doc_id is not null"), F.col("doc_id"))
+             .select("doc_id", "text_hash", F.posexplode(_lines()).alias("position", "line"))
              .where(F.char_length("line") >= min_chars).withColumn("key", key).where(F.char_length("key") >= min_chars)
-             .select(F.xxhash64("key").alias("line_hash"), F.hash("key").alias("line_check"), "doc_id", "text_hash", "position"))
-    ranged = lines.repartitionByRange("line_hash", "doc_id").sortWithinPartitions(*LINE, "doc_id", "position").checkpoint()
-    first_occurrences = ranged.groupBy(*LINE, "doc_id").agg(F.min("position").alias("position"))
-    repeated = (first_occurrences.groupBy(*LINE).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-                .where(F.col("n_docs") >= min_docs))
-    dropped = ranged.join(repeated, LINE).where("doc_id <> keeper")
+             .select(F.xxhash64("key").alias("line_hash"), F.hash("key").alias("line_check"), "doc_id", "text_hash", "position").checkpoint())
+    ranged = (lines.repartitionByRange("line_hash", "doc_id").sortWithinPartitions(*LINE, "doc_id", "position")
+              .withColumn("range", F.spark_partition_id()).checkpoint())
+    first_occurrences = ranged.groupBy(*LINE, "doc_id").agg(F.first("range").alias("range"))
+    repeated = (first_occurrences.groupBy(*LINE)
+                .agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"), F.min("range").alias("low"), F.max("range").alias("high"))
+                .where(F.col("n_docs") >= min_docs)
+                .select(*LINE, "keeper", F.explode(F.sequence("low", "high")).alias("range")))
+    dropped = ranged.join(repeated, [*LINE, "range"]).where("doc_id <> keeper")
     word = (dropped.groupBy("doc_id", "text_hash", F.expr("position div 64").cast("int").alias("word"))
             .agg(F.bit_or(F.expr("shiftleft(1L, position % 64)")).alias("bits")))
     # Between stored words, all lines stay: the gaps are filled with words of ones.
@@ -61,18 +67,18 @@ def keep_bitmaps(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> Dat
             .select("doc_id", "text_hash", "n_dropped", filled.alias("keep_bits")))
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40, with_counts: bool = True) -> DataFrame:
     """``docs`` with every text reduced to the lines that :func:`keep_bitmaps` keeps, joined by newlines.
 
-    Adds n_lines (before dropping) and n_dropped; a null or empty text is one empty line and becomes
-    an empty text. All other columns and rows stay as they are. A document whose lines all go stays
-    with an empty text. ``docs`` may not have columns named n_lines, n_dropped or keep_bits.
+    A null or empty text is one empty line and becomes an empty text. All other columns and rows stay as
+    they are, whatever their names. A document whose lines all go stays with an empty text. ``with_counts``
+    adds n_lines (before dropping) and n_dropped; only then may ``docs`` not have columns of these names.
     """
-    bitmaps = keep_bitmaps(docs, min_docs, min_chars).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_hash"), F.col("n_dropped").alias("_dropped"), "keep_bits")
-    joined = _text(docs).join(bitmaps, F.expr("doc_id = _doc_id and _text_hash = _hash"), "left")
+    bitmaps = keep_bitmaps(docs, min_docs, min_chars).withColumnsRenamed({"doc_id": "losing_id", "text_hash": "losing_hash"})
+    joined = (_texts(docs, F.struct("*").alias("row"), F.col("doc_id"))
+              .join(bitmaps, F.expr("doc_id = losing_id and text_hash = losing_hash"), "left"))
     kept = F.array_join(F.filter(_lines(), lambda line, i: F.expr("1") == F.getbit(
         F.coalesce(F.get("keep_bits", F.floor(i / 64).cast("int")), F.lit(-1).cast("long")), i % 64)), "\n")
-    return joined.select(
-        *[F.when(F.col("keep_bits").isNull(), F.col("_text")).otherwise(kept).alias("text") if c == "text" else F.col(c) for c in docs.columns],
-        F.size(_lines()).cast("long").alias("n_lines"), F.coalesce("_dropped", F.lit(0)).cast("long").alias("n_dropped"))
+    text = F.when(F.col("keep_bits").isNull(), F.col("whole_text")).otherwise(kept)
+    counts = [F.size(_lines()).cast("long").alias("n_lines"), F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped")]
+    return joined.select(*[(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns], *(counts if with_counts else []))
