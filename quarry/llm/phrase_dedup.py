@@ -186,7 +186,9 @@ def cut_repeated_phrases(docs: DataFrame, size: int = 13) -> DataFrame:
             .repartitionByRange("anchor", "doc_id").sortWithinPartitions("anchor", "doc_id"))
     found = rows.mapInArrow(_confirm_repeats, "kind int, key long, doc_id long, place long, windows int").checkpoint()
     earliest = found.where(f"kind <> {CUT}").groupBy("key").agg(F.min("doc_id").alias("first"))
-    settled = found.where(f"kind = {OPEN}").join(earliest, "key").where("first < doc_id")
+    # One row per window and document, so a window repeated all through a long text doesn't fill one task.
+    unsettled = found.where(f"kind = {OPEN}").groupBy("key", "doc_id").agg(F.collect_list(F.struct("place", "windows")).alias("at"))
+    settled = unsettled.join(earliest, "key").where("first < doc_id").select("doc_id", F.inline("at"))
     cuts = (found.where(f"kind = {CUT}").select("doc_id", "place", "windows").unionByName(settled.select("doc_id", "place", "windows"))
             .groupBy("doc_id").agg(F.collect_list(F.struct("place", "windows")).alias("cuts")))
     return texts.join(cuts, "doc_id", "left").select("doc_id", "text", "cuts").mapInArrow(
