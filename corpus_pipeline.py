@@ -35,7 +35,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Lines of 40 and more characters that five or more documents share stay in one of them."""
-    return _with_length(drop_repeated_lines(docs, min_docs=5, min_chars=40), docs.columns)
+    return _with_length(drop_repeated_lines(docs, min_docs=5, min_chars=40, with_counts=False), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
