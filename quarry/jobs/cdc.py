@@ -118,7 +118,7 @@ def stream_current_state(spark: SparkSession, data_dir: str, workspace: Workspac
     ws = resolve(spark, data_dir, workspace)
     path = ws.path("student_state_stream")
     cdc_streams.maintain_state(stream_messages(stream_session(spark), _topic(data_dir)), path, ws.checkpoint("student_state"))
-    return cdc.live_rows(read_keyed(spark, path, STATE_SCHEMA, ["id"], "version"))
+    return cdc_streams.read_state(spark, path)
 
 
 def change_log_from_snapshots(spark: SparkSession, data_dir: str, old_snapshot: int = 1, new_snapshot: int = 2,

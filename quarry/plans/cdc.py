@@ -124,9 +124,19 @@ def route_tables(messages: DataFrame, allow_list: Sequence[str] = DEFAULT_ALLOW_
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """Events with an id, exact copies as one that stands at its first offset: id, op, ts_ms, name, offset."""
-    return (events.where(F.col("id").isNotNull())
-            .groupBy("id", "op", "ts_ms", F.col("after.name").alias("name"), F.xxhash64("key", "value").alias("message"))
-            .agg(F.min("offset").alias("offset")).drop("message"))
+    return named_events(events).groupBy("id", "op", "ts_ms", "name", "message").agg(F.min("offset").alias("offset")).drop("message")
+
+
+def named_events(events: DataFrame) -> DataFrame:
+    """What decides an id's state, of every event with an id; ``message`` is equal for exact copies only."""
+    return events.where(F.col("id").isNotNull()).select(
+        "id", F.xxhash64("key", "value").alias("message"), "op", "ts_ms", F.col("after.name").alias("name"), "offset")
+
+
+def newest_events(once: DataFrame) -> DataFrame:
+    """Distinct events with the greatest ts_ms of their id; all others can't decide its state any more."""
+    newest = once.groupBy(F.col("id").alias("of_id")).agg(F.max("ts_ms").alias("newest"))
+    return once.join(newest, F.expr("id = of_id AND ts_ms <=> newest"), "left_semi")
 
 
 def state_rows(events: DataFrame) -> DataFrame:
@@ -135,7 +145,12 @@ def state_rows(events: DataFrame) -> DataFrame:
     Rows keep deletes (as ``deleted``) so a later, older redelivery can never bring a
     deleted id back when the rows are merged into a stored state table.
     """
-    once = distinct_events(events).withColumn("version", F.struct("ts_ms", "offset"))
+    return last_events(distinct_events(events))
+
+
+def last_events(once: DataFrame) -> DataFrame:
+    """State rows of events that hold no copies any more."""
+    once = once.withColumn("version", F.struct("ts_ms", "offset"))
     return (once.groupBy("id").agg(F.max_by(F.struct("op", "name"), "version").alias("_l"), F.max("version").alias("version"))
             .select("id", F.col("_l.name").alias("name"), (F.col("_l.op") == "d").alias("deleted"), "version"))
 

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.jobs import cdc as jobs
-from quarry.operators.keyed import read_keyed
 from quarry.plans import cdc
 from quarry.plans.cdc_history import history
 from quarry.sources.topics import Topic, stream_messages
@@ -80,8 +79,19 @@ def test_streamed_state_equals_batch_state_and_survives_restart(spark, table_dir
         messages_df(spark, batch).coalesce(1).write.parquet(f"{folder}/b{i}")
         streams.maintain_state(stream_messages(spark, topic), path, ck)
     streams.maintain_state(stream_messages(spark, topic), path, ck)
-    state = cdc.live_rows(read_keyed(spark, path, jobs.STATE_SCHEMA, ["id"], "version"))
-    assert {(r.id, r.name) for r in state.collect()} == {(1, "a2")}
+    assert {(r.id, r.name) for r in streams.read_state(spark, path).collect()} == {(1, "a2")}
+
+
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_late_copy_of_an_event_in_the_same_millisecond_changes_nothing(spark, table_dir, workspace, compact_every):
+    older, newer = change("u", None, (1, "older"), 500, 1), change("u", None, (1, "newer"), 500, 2)
+    late = [change("u", None, (1, "older"), 500, 3), change("c", None, (2, "b"), 600, 4)]
+    path, ck = workspace.path("late"), workspace.checkpoint("late")
+    for i, batch in enumerate([[change("c", None, (1, "first"), 400, 0), older, newer], late, [change("d", (2, "b"), None, 700, 5)]]):
+        messages_df(spark, batch).coalesce(1).write.parquet(f"{table_dir}/late/b{i}")
+        streams.maintain_state(stream_messages(spark, Topic(folder=f"{table_dir}/late/*")), path, ck, compact_every=compact_every)
+        assert (1, "newer") in {tuple(r) for r in streams.read_state(spark, path).collect()}
+    assert {tuple(r) for r in streams.read_state(spark, path).collect()} == {(1, "newer")}
 
 
 def test_current_state_rerun_is_idempotent(spark, sf0001, workspace):

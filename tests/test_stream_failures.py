@@ -7,8 +7,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.readwriter import DataFrameWriter
 
 from quarry.jobs import cdc as cdc_jobs
-from quarry.operators.keyed import read_keyed
-from quarry.plans import cdc
 from quarry.sources.topics import Topic, stream_messages
 from quarry.streaming import cdc as cdc_streams
 from quarry.streaming import users as user_streams
@@ -64,6 +62,6 @@ def test_state_merge_replayed_after_crash_is_unchanged(spark, sf0001, workspace,
         cdc_streams.maintain_state(stream_messages(spark, topic), path, ck)
     monkeypatch.undo()
     cdc_streams.maintain_state(stream_messages(spark, topic), path, ck)
-    streamed = {tuple(r) for r in cdc.live_rows(read_keyed(spark, path, cdc_jobs.STATE_SCHEMA, ["id"], "version")).collect()}
+    streamed = {tuple(r) for r in cdc_streams.read_state(spark, path).collect()}
     batch = {tuple(r) for r in cdc_jobs.state_at_time(spark, sf0001, as_of_ms=2**62).collect()}
     assert streamed == batch
