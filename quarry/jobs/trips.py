@@ -12,8 +12,8 @@ from quarry.plans.demand_forecast import forecast_pickups
 from quarry.schemas import GOLD_KEYS, GOLD_MEASURES, SILVER_COLUMNS, TRIP_SCHEMA
 from quarry.session import Workspace, resolve
 from quarry.sinks.partitions import current_versions, read_partitions, switch_partitions
-from quarry.sinks.tables import publish_view, replace_partition, replace_partitions, replace_table
-from quarry.sources.tables import read_if_exists, read_table, read_trips, table_path
+from quarry.sinks.tables import publish_view, replace_table
+from quarry.sources.tables import read_table, read_trips, table_path
 from quarry.sources.topics import Topic
 from quarry.streaming.runner import stream_files, stream_session
 from quarry.streaming.trips import NEWEST_BATCH, append_silver, maintain_gold
@@ -116,17 +116,13 @@ def gold_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_all_months(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Silver of every file month, written partitioned by (year, month).
 
-    Dynamic partition overwrite replaces only the months present in this run's input.
+    Only the months that are read switch to their new rows, all together once these are complete; a month
+    that has no valid trips any more becomes empty.
     """
     ws = resolve(spark, data_dir, workspace)
-    name, silver = "silver_trips_all_months", _silver_all(spark, data_dir)
-    stored = read_if_exists(spark, ws.path(name), silver.schema)
-    if stored is not None:  # months that are read but have no valid trips any more lose their old rows
-        months = _trips(spark, data_dir).select("year", "month").distinct()
-        emptied = months.join(silver.select("year", "month").distinct(), ["year", "month"], "left_anti")
-        for year, month in emptied.join(stored.select("year", "month").distinct(), ["year", "month"], "left_semi").collect():
-            replace_partition(silver.limit(0), ws.path(name), {"year": year, "month": month})
-    return replace_partitions(silver, ws, name, ["year", "month"])
+    path, silver = ws.path("silver_trips_all_months"), _silver_all(spark, data_dir)
+    switch_partitions(silver, path, MONTH, [tuple(r) for r in _trips(spark, data_dir).select(*MONTH).distinct().collect()])
+    return read_partitions(spark, path, silver.schema, MONTH)
 
 
 def gold_month_merge(spark: SparkSession, data_dir: str, year: int = Y, month: str = M,

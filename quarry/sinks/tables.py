@@ -37,26 +37,6 @@ def replace_table(df: DataFrame, workspace: Workspace, name: str,
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def replace_partitions(df: DataFrame, workspace: Workspace, name: str,
-                       partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions present in ``df``; other partitions stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy(*partition_by).parquet(workspace.path(name)))
-    return read_back(workspace, name, df.schema)
-
-
-def replace_partition(df: DataFrame, path: str, values: dict[str, object]) -> None:
-    """Replace one partition of the table at ``path`` with ``df``, also when ``df`` has no rows.
-
-    A dynamic overwrite leaves partitions alone that receive no rows, so a month that was issued
-    again without valid rows would keep its old ones. ``values`` are the partition's column values.
-    """
-    folder = "/".join(f"{column}={value}" for column, value in values.items())
-    (df.drop(*values).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).parquet(f"{path}/{folder}"))
-
-
 def append_table(df: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     """Append ``df`` to the table, creating it when missing."""
     df.write.mode("append").parquet(workspace.path(name))

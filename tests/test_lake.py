@@ -11,6 +11,7 @@ from quarry.functions.dates import months_before
 from quarry.jobs import lake as jobs
 from quarry.jobs import trips as trip_jobs
 from quarry.plans import lake, lakehouse
+from quarry.schemas import TRIP_SCHEMA
 from quarry.sinks import partitions
 from quarry.sinks.partitions import read_partitions, switch_partitions
 from quarry.sources.listing import list_files
@@ -90,8 +91,19 @@ def test_loader_branches(spark, table_dir, workspace):
     jobs.load_new_month(spark, table_dir, dt.date(2025, 4, 5), root)
     again = jobs.load_new_month(spark, table_dir, dt.date(2025, 3, 5), root).first()
     assert again.rows_loaded == 2
-    months = {(r.year, r.month) for r in lake.landed_months(list_files(spark, root)).collect()}
-    assert months == {(2025, 1), (2025, 2)}
+    months = {(r.year, r.month) for r in partitions.current_versions(spark, root, TRIP_SCHEMA, ["year", "month"]).collect()}
+    assert months == {(2025, "01"), (2025, "02")}
+
+
+def test_interrupted_landing_is_done_again(spark, table_dir, workspace, monkeypatch):
+    _lake_inputs(spark, table_dir)
+    root = workspace.path("lake")
+    with monkeypatch.context() as patch:  # the trips are written, but the run ends before they are recorded
+        patch.setattr(partitions, "merge_keyed", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.backfill_months(spark, table_dir, root)
+    landed = {(r.year, r.month): r.rows_loaded for r in jobs.backfill_months(spark, table_dir, root).collect()}
+    assert landed == {(2025, "01"): 2, (2025, "02"): 1}
 
 
 @pytest.mark.parametrize("job, sql", [(jobs.file_listing, lake.SCAN_FILE_LISTING_SQL),
