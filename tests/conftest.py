@@ -6,9 +6,10 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from quarry.session import SESSION_DEFAULTS, Workspace
+from quarry.sinks.tables import OPEN_FILES_SETTING
 
 
 def _data_root() -> str:
@@ -68,3 +69,16 @@ def workspace(spark, scratch) -> Workspace:
 def table_dir(scratch) -> str:
     """A folder for tables a test builds itself."""
     return tempfile.mkdtemp(prefix="tables-", dir=scratch)
+
+
+@pytest.fixture
+def open_files_of_writes(spark, monkeypatch):
+    """Records the session's number of open files at every partitioned write."""
+    seen, write = [], DataFrameWriter.partitionBy
+
+    def recorded(writer, *columns):
+        seen.append(int(spark.conf.get(OPEN_FILES_SETTING, "0")))
+        return write(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recorded)
+    return seen

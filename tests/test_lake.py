@@ -14,6 +14,7 @@ from quarry.plans import lake, lakehouse
 from quarry.schemas import TRIP_SCHEMA
 from quarry.sinks import partitions
 from quarry.sinks.partitions import read_partitions, switch_partitions
+from quarry.sinks.tables import OPEN_FILES
 from quarry.sources.listing import list_files
 from tests.compare import assert_same_rows, duckdb_tables, rows_of_duckdb, rows_of_spark
 from tests.helpers import trip, trips_df, write_table
@@ -149,6 +150,12 @@ def test_update_loads_changed_months_only(spark, table_dir, workspace):
     assert [(r.month, r.trip_count) for r in read_partitions(spark, workspace.path("lake_gold"), schema, ["year", "month"]).collect()] == [("01", 1)]
 
 
+def test_totals_land_months_without_sorting_all_rows_of_a_task(spark, workspace, table_dir, open_files_of_writes):
+    _update_inputs(spark, table_dir, {"2025-01": "a", "2025-02": "b"}, [trip(month="01"), trip(month="02"), trip(month="01")])
+    assert [r.trip_count for r in jobs.all_month_totals(spark, table_dir, workspace).collect()] == [3]
+    assert open_files_of_writes == [OPEN_FILES] * 3  # trips, silver and gold
+
+
 def test_updated_gold_equals_all_months(spark, sf0001, workspace):
     jobs.update_lake(spark, sf0001, workspace)
     expected = trip_jobs.gold_by_month(spark, sf0001)
