@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.jobs import trips as jobs
 from quarry.plans import lakehouse, trip_reports
 from quarry.plans.demand_forecast import forecast_pickups
+from quarry.sinks.tables import OPEN_FILES, OPEN_FILES_SETTING
 from tests.compare import assert_same_rows, duckdb_tables, rows_of_duckdb, rows_of_spark
 from tests.helpers import trip, trips_df, write_table
 
@@ -248,6 +249,15 @@ def test_continuous_silver_stream_picks_up_new_files(spark, sf0001, table_dir, w
     assert spark.read.parquet(path).count() == lakehouse.silver(raw).count()
 
 
+def test_months_are_written_without_sorting_all_rows_of_a_task(spark, workspace, table_dir, open_files_of_writes):
+    # More months in one task than it keeps files open, in mixed order.
+    months = [dict(year=2020 + k // 12, month=f"{k % 12 + 1:02d}", fare_amount=1.0 + k) for k in range(OPEN_FILES + 16)] * 2
+    write_table(trips_df(spark, [trip(**m) for m in months]), table_dir, "trip_records")
+    silver = jobs.silver_all_months(spark, table_dir, workspace)
+    assert sorted((r.year, r.month, r.fare_amount) for r in silver.collect()) == sorted(tuple(m.values()) for m in months)
+    assert open_files_of_writes == [OPEN_FILES] and OPEN_FILES_SETTING not in spark.conf.getAll
+
+
 def test_a_month_issued_again_without_valid_trips_loses_its_old_rows(spark, workspace, scratch):
     valid, void = dict(year=2025), dict(year=2025, fare_amount=-3.0)
     for april in (valid, void):
