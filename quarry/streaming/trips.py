@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.keyed import merge_batch
 from quarry.plans import lakehouse
 from quarry.schemas import GOLD_KEYS
+from quarry.sinks.tables import several_open_files
 from quarry.streaming.runner import require_own_checkpoint, run_available
 
 NEWEST_BATCH = "_batch"  # the order of the keyed gold table
@@ -20,7 +21,8 @@ def append_silver(trips_stream: DataFrame, table_path: str, checkpoint: str, ava
     """
     writer = (lakehouse.silver(trips_stream).writeStream.format("parquet").outputMode("append")
               .partitionBy("year", "month").option("path", table_path))
-    return run_available(writer, checkpoint, available_now)
+    with several_open_files(trips_stream.sparkSession):  # a query keeps the settings that it starts with
+        return run_available(writer, checkpoint, available_now)
 
 
 def maintain_gold(trips_stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):

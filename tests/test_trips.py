@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from quarry.jobs import trips as jobs
 from quarry.plans import lakehouse, trip_reports
@@ -258,6 +259,19 @@ def test_months_are_written_without_sorting_all_rows_of_a_task(spark, workspace,
     assert open_files_of_writes == [OPEN_FILES] and OPEN_FILES_SETTING not in spark.conf.getAll
 
 
+def test_streamed_silver_is_written_without_sorting_all_rows_of_a_task(spark, workspace, table_dir, monkeypatch):
+    started, start = [], DataStreamWriter.start
+
+    def recorded(writer):
+        started.append(writer._df.sparkSession.conf.get(OPEN_FILES_SETTING, "0"))
+        return start(writer)
+
+    monkeypatch.setattr(DataStreamWriter, "start", recorded)
+    write_table(trips_df(spark, [trip(month=m) for m in ("01", "02", "01")]), table_dir, "trip_records")
+    assert sorted(r.month for r in jobs.stream_silver(spark, table_dir, workspace).collect()) == ["01", "01", "02"]
+    assert started == [str(OPEN_FILES)]
+
+
 def test_a_month_issued_again_without_valid_trips_loses_its_old_rows(spark, workspace, scratch):
     valid, void = dict(year=2025), dict(year=2025, fare_amount=-3.0)
     for april in (valid, void):
