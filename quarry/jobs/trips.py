@@ -10,7 +10,7 @@ from quarry.operators.quality import observe_failures, with_status
 from quarry.plans import lakehouse, trip_reports
 from quarry.plans.demand_forecast import forecast_pickups
 from quarry.schemas import GOLD_KEYS, GOLD_MEASURES, SILVER_COLUMNS, TRIP_SCHEMA
-from quarry.session import Workspace, resolve
+from quarry.session import Workspace, resolve, setting, shared_root
 from quarry.sinks.partitions import current_versions, read_partitions, switch_partitions
 from quarry.sinks.tables import publish_view, replace_table
 from quarry.sources.tables import read_table, read_trips, table_path
@@ -166,7 +166,17 @@ def late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trip_reports.exact_duplicates(_trips(spark, data_dir))
+    """Groups of identical trips and their size.
+
+    Most trips are a group of their own, so a task keeps nearly all its rows in memory. The search therefore
+    runs at once, in tasks that read little each, and with as many of them after the shuffle.
+    """
+    shared_root(spark)
+    trips = _trips(spark, data_dir)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "32m"):
+        tasks = max(trips.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        with setting(spark, "spark.sql.shuffle.partitions", str(tasks)):
+            return trip_reports.exact_duplicates(trips).checkpoint()
 
 
 def month_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -272,6 +272,23 @@ def test_streamed_silver_is_written_without_sorting_all_rows_of_a_task(spark, wo
     assert started == [str(OPEN_FILES)]
 
 
+def test_duplicate_search_keeps_few_rows_per_task(spark, table_dir, monkeypatch):
+    frame = type(spark.range(0))
+    seen, checkpoint = {}, frame.checkpoint
+
+    def recorded(df):
+        seen.update(spark.conf.getAll)
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    rows = [trip(trip_distance=0.0), trip(trip_distance=-0.0), trip(passenger_count=None), trip(passenger_count=None), trip(extra=1.0)]
+    trips_df(spark, rows).repartition(12).write.parquet(f"{table_dir}/trip_records.parquet")
+    before = spark.conf.getAll
+    found = jobs.exact_duplicates(spark, table_dir)
+    assert sorted((r.trip_distance, r.passenger_count, r.copies) for r in found.collect()) == [(0.0, 1, 2), (2.5, None, 2)]
+    assert seen["spark.sql.files.maxPartitionBytes"] == "32m" and spark.conf.getAll == before
+
+
 def test_a_month_issued_again_without_valid_trips_loses_its_old_rows(spark, workspace, scratch):
     valid, void = dict(year=2025), dict(year=2025, fare_amount=-3.0)
     for april in (valid, void):
