@@ -156,6 +156,14 @@ def test_totals_land_months_without_sorting_all_rows_of_a_task(spark, workspace,
     assert open_files_of_writes == [OPEN_FILES] * 3  # trips, silver and gold
 
 
+def test_a_month_issued_again_is_landed_without_sorting_all_rows_of_a_task(spark, workspace, table_dir, open_files_of_writes):
+    for etag in ("a", "b"):
+        _update_inputs(spark, table_dir, {"2025-01": etag}, [trip(month="01")])
+        updated = jobs.update_lake(spark, table_dir, workspace)
+    assert [(r.action, r.rows_loaded) for r in updated.collect()] == [("reloaded", 1)]
+    assert open_files_of_writes == [OPEN_FILES] * 6
+
+
 def test_updated_gold_equals_all_months(spark, sf0001, workspace):
     jobs.update_lake(spark, sf0001, workspace)
     expected = trip_jobs.gold_by_month(spark, sf0001)
