@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import unicodedata
 from functools import lru_cache
 
@@ -20,10 +21,12 @@ from tokenizers import Tokenizer
 
 from quarry.llm.text_arrays import gather_ranges
 
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 400_000
 # A space or line break amid or at the end of other white space may share a token with it.
 _SPACES = r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 _SHARED_SPACE = rf"\x00|[{_SPACES}][ \n](?:[{_SPACES}]|\z)"
+# A run of these after a word is encoded on its own. An apostrophe may belong to the word.
+_MARKS = string.punctuation.replace("'", "")
 _CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
@@ -50,35 +53,45 @@ class WordEncoder:
         # A word of letters is one unit to merge, so it can go to the model directly, if this tokenizer
         # either keeps case and the space before the word, or drops both.
         whole = self._tokenizer.encode(" Word", add_special_tokens=False).ids
-        self._direct = next((way for way in (("\u0120", False), ("", True)) if self._merge("Word", *way) == self._join(whole)), None)
+        self._direct = next((way for way in (("\u0120", False), ("", True)) if self._merge("word" if way[1] else "Word", way[0]) == self._join(whole)), None)
 
     def _join(self, ids: list[int]) -> bytes:
         return b"".join([self._bytes[i] for i in ids])
 
-    def _merge(self, word: str, space: str, lower: bool) -> bytes:
-        word = word.lower() if lower else word
+    def _merge(self, word: str, space: str) -> bytes:
         if not word.isascii():
             word = word.encode("utf-8").decode("latin-1").translate(_SPELLED)
         return self._join([token.id for token in self._tokenizer.model.tokenize(space + word)])
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks: words of letters by merging alone, everything else by the whole tokenizer."""
-        others, known = [], self._new
+        others, known, marks = [], self._new, {"": b""}
+        spaced, lower = self._direct or ("", False)
         for chunk in chunks:
-            before = chunk[:1] if chunk[:1] in (" ", "\n") else ""
-            after = chunk[-1:] if chunk[-1:] in (".", ",") else ""
-            word = chunk[len(before):len(chunk) - len(after)]
-            if not (self._direct and word.isalpha()
-                    and (word.isascii() or not self._direct[1] or word.islower() and unicodedata.is_normalized("NFC", word))):
+            word = chunk.rstrip(_MARKS)
+            after, before = chunk[len(word):], word[:1]
+            if before == " " or before == "\n":
+                word = word[1:]
+            else:
+                before = ""
+            # Lower case of a capital sigma depends on its place in the word.
+            plain = word.isascii() or not lower or "\u03a3" not in word and unicodedata.is_normalized("NFC", word)
+            word = word.lower() if lower else word
+            if not (self._direct and plain and word.isalpha()):
                 others.append(chunk)
                 continue
-            space = " " if before == " " else ""
-            if space + word not in known:
-                known[space + word] = self._merge(word, self._direct[0] if space else "", self._direct[1])
-            for mark in (before, after):
-                if mark in ("\n", ".", ",") and mark not in known:
-                    known[mark] = self._join(self._tokenizer.encode(mark, add_special_tokens=False).ids)
-            known[chunk] = (known["\n"] if before == "\n" else b"") + known[space + word] + (known[after] if after else b"")
+            # Where the space is dropped, a word has the same ids with and without it.
+            space = spaced if before == " " else ""
+            key = " " + word if space or lower else word
+            ids = known.get(key) or self._old.get(key)
+            if ids is None:
+                ids = known[key] = self._merge(word, space)
+            if after or before == "\n":
+                for mark in (before.strip(" "), after):
+                    if mark not in marks:
+                        marks[mark] = self._join(self._tokenizer.encode(mark, add_special_tokens=False).ids)
+                ids = marks[before.strip(" ")] + ids + marks[after]
+            known[chunk] = ids
         for chunk, encoding in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             known[chunk] = self._join(encoding.ids)
 
@@ -109,10 +122,10 @@ class WordEncoder:
         marked = pc.binary_join_element_wise(*[pa.scalar(x, pa.large_string()) if x is not texts else x for x in ("\0", texts, "")])
         split = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
         words = split.flatten().dictionary_encode()
-        chunks = [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in words.dictionary.to_pylist()]
+        chunks = [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
         self._recall(set(chunks))
-        known = [self._new[chunk] for chunk in chunks]
-        sizes = np.array([len(ids) // 4 for ids in known], np.int64)
+        known = list(map(self._new.__getitem__, chunks))
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         which = words.indices.to_numpy()
         ids = gather_ranges(np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes, sizes, which)
         ends = np.concatenate([[0], np.cumsum(sizes[which])])[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
