@@ -2,8 +2,9 @@
 
 The tokenizers served here split texts at white space before merging, so the ids of a text are
 those of its space-separated words, each encoded with the space before it. Words come back often;
-their ids are remembered per Python worker, over batches and tasks, in two generations of bounded
-size: words that were not used for a whole generation are forgotten.
+their ids are remembered per Python worker, over batches and tasks: as they stand in the texts, in
+Arrow columns that are searched for all words of many texts at once, and without case and marks, so
+that each word is merged once. Both are bounded; what was not used for a while is forgotten.
 """
 
 from __future__ import annotations
@@ -48,6 +49,10 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
+        # Chunks of text as they were met, their ids one after another, and which came back since some were last forgotten.
+        self._chunks = pa.array([], pa.large_string())
+        self._ids, self._sizes, self._used = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, bool)
+        # Words that were merged, whatever stood around them.
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
         # A word of letters is one unit to merge, so it can go to the model directly, if this tokenizer
@@ -63,9 +68,11 @@ class WordEncoder:
             word = word.encode("utf-8").decode("latin-1").translate(_SPELLED)
         return self._join([token.id for token in self._tokenizer.model.tokenize(space + word)])
 
-    def _learn(self, chunks: list[str]) -> None:
+    def _learn(self, chunks: list[str]) -> list[bytes]:
         """Encode new chunks: words of letters by merging alone, everything else by the whole tokenizer."""
-        others, known, marks = [], self._new, {"": b""}
+        if len(self._new) > REMEMBERED_WORDS:
+            self._old, self._new = self._new, {}
+        found, others, known, marks = [], [], self._new, {"": b""}
         spaced, lower = self._direct or ("", False)
         for chunk in chunks:
             word = chunk.rstrip(_MARKS)
@@ -78,57 +85,62 @@ class WordEncoder:
             plain = word.isascii() or not lower or "\u03a3" not in word and unicodedata.is_normalized("NFC", word)
             word = word.lower() if lower else word
             if not (self._direct and plain and word.isalpha()):
-                others.append(chunk)
+                others.append(len(found))
+                found.append(b"")
                 continue
             # Where the space is dropped, a word has the same ids with and without it.
             space = spaced if before == " " else ""
-            key = " " + word if space or lower else word
-            ids = known.get(key) or self._old.get(key)
+            key = " " + word if space else word
+            ids = known.get(key)
             if ids is None:
-                ids = known[key] = self._merge(word, space)
+                ids = known[key] = self._old.get(key) or self._merge(word, space)
             if after or before == "\n":
                 for mark in (before.strip(" "), after):
                     if mark not in marks:
                         marks[mark] = self._join(self._tokenizer.encode(mark, add_special_tokens=False).ids)
                 ids = marks[before.strip(" ")] + ids + marks[after]
-            known[chunk] = ids
-        for chunk, encoding in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            known[chunk] = self._join(encoding.ids)
-
-    def _recall(self, chunks: set[str]) -> None:
-        """Make sure that the young generation knows these chunks."""
-        if len(self._new) > REMEMBERED_WORDS:
-            self._old, self._new = self._new, {}
-        missing = chunks.difference(self._new)
-        known = missing.intersection(self._old) if self._old else ()
-        for chunk in known:
-            self._new[chunk] = self._old[chunk]
-        self._learn(list(missing.difference(known)))
+            found.append(ids)
+        for k, encoding in zip(others, self._tokenizer.encode_batch_fast([chunks[k] for k in others], add_special_tokens=False)):
+            found[k] = self._join(encoding.ids)
+        return found
+
+    def _recall(self, chunks: pa.Array) -> np.ndarray:
+        """Where each chunk stands among the remembered ones; new ones are encoded and join them."""
+        if len(self._chunks) > REMEMBERED_WORDS:
+            self._ids = self._ids[np.repeat(self._used, self._sizes)]
+            self._chunks, self._sizes = self._chunks.filter(pa.array(self._used)), self._sizes[self._used]
+            self._used = np.zeros(len(self._sizes), bool)
+        place = pc.index_in(chunks, value_set=self._chunks)
+        missing = chunks.filter(pc.is_null(place))
+        place = pc.fill_null(place, -1).to_numpy().astype(np.int64)
+        self._used[place[place >= 0]] = True
+        if len(missing):
+            new = missing.unique()
+            place[place < 0] = pc.index_in(missing, value_set=new).to_numpy() + len(self._chunks)
+            ids = self._learn(new.to_pylist())
+            self._chunks = pa.concat_arrays([self._chunks, new])
+            self._ids = np.concatenate([self._ids, np.frombuffer(b"".join(ids), "<u4")])
+            self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, ids), np.int64, len(ids)) // 4])
+            self._used = np.concatenate([self._used, np.zeros(len(ids), bool)])
+        return place
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens added."""
         column = pa.array(texts, pa.large_string())
         shared = pc.match_substring_regex(column, _SHARED_SPACE)
-        whole = iter(self._encode_words(column.filter(pc.invert(shared))))
-        return [self._encode_chunks(_CHUNK.findall(text)) if alone else next(whole) for text, alone in zip(texts, shared.to_pylist())]
-
-    def _encode_chunks(self, chunks: list[str]) -> bytes:
-        self._recall(set(chunks))
-        return b"".join(map(self._new.__getitem__, chunks))
-
-    def _encode_words(self, texts: pa.Array) -> list[bytes]:
-        """Texts in which every word but the first keeps the one space or line break before it."""
-        # Cut at spaces only: a leading zero marks a text's first word, and line breaks stay with their words.
-        marked = pc.binary_join_element_wise(*[pa.scalar(x, pa.large_string()) if x is not texts else x for x in ("\0", texts, "")])
-        split = pc.split_pattern(pc.replace_substring(marked, "\n", " \n"), " ")
-        words = split.flatten().dictionary_encode()
-        chunks = [w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w for w in words.dictionary.to_numpy(zero_copy_only=False).tolist()]
-        self._recall(set(chunks))
-        known = list(map(self._new.__getitem__, chunks))
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        which = words.indices.to_numpy()
-        ids = gather_ranges(np.frombuffer(b"".join(known), "<u4"), np.cumsum(sizes) - sizes, sizes, which)
-        ends = np.concatenate([[0], np.cumsum(sizes[which])])[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        # Elsewhere, every word but the first keeps the one space or line break before it.
+        marked = column.filter(pc.invert(shared))
+        for space in " \n":
+            marked = pc.replace_substring(marked, space, "\0" + space)
+        whole = iter(self._encode_chunks(pc.split_pattern(marked, "\0")))
+        rest = iter(self._encode_chunks(pa.array([_CHUNK.findall(text) for text in column.filter(shared).to_pylist()], pa.list_(pa.large_string()))))
+        return [next(rest if alone else whole) for alone in shared.to_pylist()]
+
+    def _encode_chunks(self, texts: pa.Array) -> list[bytes]:
+        """Ids of texts that are lists of chunks."""
+        place = self._recall(texts.flatten())
+        ids = gather_ranges(self._ids, np.cumsum(self._sizes) - self._sizes, self._sizes, place)
+        ends = np.concatenate([[0], np.cumsum(self._sizes[place])])[texts.offsets.to_numpy() - texts.offsets[0].as_py()].tolist()
         return [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
 
