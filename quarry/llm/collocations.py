@@ -36,6 +36,12 @@ SEPARATORS = PIECE_ENDS.copy()
 SEPARATORS[[0x20, 0x09]] = True
 
 
+def _marks(counter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two places in the bitmap that mark a counter, both in the part of its share. Few other runs have both marked."""
+    own, step = np.uint64((1 << COUNTER_BITS - SHARE_BITS) - 1), np.uint64(COUNTER_BITS - BITMAP_BITS)
+    return counter >> step, (counter & ~own | (counter & own) * np.uint64(0x9E3779B1) & own) >> step
+
+
 class _Pieces:
     """Words of a block: byte ranges, hashes that differ by language, and which words the next one follows."""
 
@@ -64,8 +70,8 @@ class _Pieces:
                 begins = np.append(both, False)[:len(run)]
                 run = mix(run * np.uint64(5) + np.append(self.hashes[size - 1:], np.zeros(size - 1, np.uint64))[:len(run)])
             if size <= marked:
-                slot = run >> np.uint64(64 - BITMAP_BITS)
-                begins = begins & (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                for slot in _marks(run >> np.uint64(64 - COUNTER_BITS)):
+                    begins = begins & (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             found.append((begins, run))
         return found
 
@@ -105,7 +111,10 @@ def _mark_frequent(least: int):
     counters = 1 << COUNTER_BITS - SHARE_BITS
 
     def part(share: int, total: np.ndarray) -> pa.RecordBatch:
-        bits = np.packbits((total >= least).reshape(-1, 1 << COUNTER_BITS - BITMAP_BITS).any(axis=1), bitorder="little")
+        marked = np.zeros(1 << BITMAP_BITS - SHARE_BITS, bool)
+        for place in _marks(np.flatnonzero(total >= least).astype(np.uint64)):
+            marked[place] = True
+        bits = np.packbits(marked, bitorder="little")
         return pa.RecordBatch.from_arrays([pa.array([share], pa.int32()), pa.array([bits.tobytes()], pa.binary())], ["share", "bits"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

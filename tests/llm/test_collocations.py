@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from quarry.llm import collocations as steps
 from quarry.llm.collocations import collocations
 
 SCHEMA = "doc_id long, text string, lang string, n long, w1 string, score string"
@@ -47,3 +48,14 @@ def test_collocations_match_a_brute_force_count(spark):
 
 def test_no_documents_have_no_collocations(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rare_pairs_rarely_pass_for_frequent_ones(spark):
+    # 60,000 frequent words, and 200,000 pairs of them that occur once each.
+    rng = random.Random(3)
+    often = [" . ".join([f"w{i}"] * 5) for i in range(60_000)]
+    once = [f"w{rng.randrange(60_000)} w{rng.randrange(60_000)}" for _ in range(200_000)]
+    texts = spark.createDataFrame([("en", " . ".join(often)), ("en", " . ".join(once))], "lang string, text string")
+    bitmap = spark.sparkContext.broadcast(steps._frequent_runs(texts, 5, range(1, 3)))
+    windows = texts.mapInArrow(steps._padded_windows(bitmap), "lang string, words string, n long")
+    assert windows.where("split(words, ' ')[1] <> ''").count() < 20
