@@ -30,6 +30,7 @@ WINDOW = 4
 COUNTER_BITS, SHARE_BITS, BITMAP_BITS = 32, 10, 26
 BLOCK_BYTES = 4 << 20
 WINDOWS_AT_ONCE = 1 << 20
+PARTS_AT_ONCE = 8
 PIECE_ENDS = np.zeros(256, bool)
 PIECE_ENDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATORS = PIECE_ENDS.copy()
@@ -156,13 +157,16 @@ def _window_words(found: _Pieces, first: np.ndarray, length: np.ndarray) -> list
     return [found.langs.take(pa.array(found.lang[first])).cast(pa.string()), windows.cast(pa.string())]
 
 
-def _padded_windows(bitmap):
-    """(lang, text) -> lang, the window's words as one text, and how often it occurs in the texts of this task."""
+def _padded_windows(bitmap, at_once: int = WINDOWS_AT_ONCE):
+    """(lang, text) -> lang, the window's words as one text, and how often it occurs in the texts of this task.
+
+    A task holds about ``at_once`` windows. When they are more, the rarer ones leave with their counts so far.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, place, counts, rows = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), []
 
-        def table() -> Iterator[pa.RecordBatch]:
-            yield from pa.Table.from_batches(rows).append_column("n", pa.array(counts)).combine_chunks().to_batches() if rows else ()
+        def table(leave: np.ndarray) -> Iterator[pa.RecordBatch]:
+            yield from pa.Table.from_batches(rows).append_column("n", pa.array(counts)).filter(pa.array(leave)).combine_chunks().to_batches() if rows else ()
 
         for found in _blocks(batches):
             # A word that is not frequent only counts for its language's total.
@@ -179,14 +183,27 @@ def _padded_windows(bitmap):
             rows.append(pa.RecordBatch.from_arrays(_window_words(found, first[new], length[first[new]]), ["lang", "words"]))
             known, place = np.insert(known, at[new], keys[new]), np.insert(place, at[new], len(counts) + np.arange(new.sum()))
             counts = np.concatenate([counts, n[new]])
-            if len(counts) > WINDOWS_AT_ONCE:
-                yield from table()
-                known, place, counts, rows = known[:0], place[:0], counts[:0], []
-        yield from table()
+            if len(counts) > at_once:
+                stay = counts > np.median(counts)
+                yield from table(~stay)
+                rows = pa.Table.from_batches(rows).filter(pa.array(stay)).combine_chunks().to_batches()
+                known, place = known[stay[place]], (np.cumsum(stay) - 1)[place[stay[place]]]
+                counts = counts[stay]
+        yield from table(np.ones(len(counts), bool))
 
     return run
 
 
+def _window_counts(texts: DataFrame, bitmap) -> DataFrame:
+    """Counts of the padded windows, still to be summed: one row for each task that meets a window.
+
+    Frequent windows occur in nearly every part of the texts, so the rows grow with the windows times the tasks.
+    Each task therefore counts several parts: as many as leave work for every core, but no more than PARTS_AT_ONCE.
+    """
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, -(-texts.rdd.getNumPartitions() // PARTS_AT_ONCE))
+    return texts.coalesce(tasks).mapInArrow(_padded_windows(bitmap), "lang string, words string, n long")
+
+
 def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     """Counts of all phrases of one to four words that occur at least ``least`` times, per language.
 
@@ -199,7 +216,7 @@ def phrase_counts(docs: DataFrame, least: int = 30) -> DataFrame:
     texts = docs.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     short = _frequent_runs(texts, least, range(1, 3))
     bitmap = spark.sparkContext.broadcast(short | _frequent_runs(texts, least, range(3, WINDOW + 1), spark.sparkContext.broadcast(short)))
-    longest = texts.mapInArrow(_padded_windows(bitmap), "lang string, words string, n long").groupBy("lang", "words").agg(F.sum("n").alias("n"))
+    longest = _window_counts(texts, bitmap).groupBy("lang", "words").agg(F.sum("n").alias("n"))
     word = F.split("words", " ")
     windows = longest.select("lang", *[F.get(word, F.lit(k)).alias(f"w{k + 1}") for k in range(WINDOW)], "n")
     summed = spark.sql("""

@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 
 from quarry.llm import collocations as steps
 from quarry.llm.collocations import collocations
@@ -59,3 +63,22 @@ def test_rare_pairs_rarely_pass_for_frequent_ones(spark):
     bitmap = spark.sparkContext.broadcast(steps._frequent_runs(texts, 5, range(1, 3)))
     windows = texts.mapInArrow(steps._padded_windows(bitmap), "lang string, words string, n long")
     assert windows.where("split(words, ' ')[1] <> ''").count() < 20
+
+
+def test_window_rows_do_not_grow_with_the_parts_of_the_texts(spark):
+    # The same 100 words in each of 40 partitions, which are at most 8 to a task.
+    text = " . ".join(f"w{i}" for i in range(100))
+    texts = spark.createDataFrame([("en", text)] * 40, "lang string, text string").repartition(40)
+    bitmap = spark.sparkContext.broadcast(steps._frequent_runs(texts, 5, range(1, 3)))
+    windows = steps._window_counts(texts, bitmap)
+    assert windows.count() <= 100 * max(5, spark.sparkContext.defaultParallelism)
+    assert {(r.words.strip(), r.n) for r in windows.groupBy("lang", "words").sum("n").toDF("lang", "words", "n").collect()} == {(f"w{i}", 40) for i in range(100)}
+
+
+def test_frequent_windows_stay_when_a_task_meets_too_many():
+    # Every batch repeats 50 words and brings 100 new ones; all runs pass for frequent.
+    every = SimpleNamespace(value=np.full(1 << steps.BITMAP_BITS - 3, 255, np.uint8))
+    texts = [" . ".join([f"often{i}" for i in range(50)] * 2 + [f"new{k}-{i}" for i in range(100)]) for k in range(20)]
+    batches = [pa.RecordBatch.from_pydict({"lang": ["en"], "text": [t]}) for t in texts]
+    rows = [(r["words"].strip(), r["n"]) for b in steps._padded_windows(every, at_once=120)(iter(batches)) for r in b.to_pylist()]
+    assert sorted(rows) == sorted([(f"often{i}", 40) for i in range(50)] + [(f"new{k}-{i}", 1) for k in range(20) for i in range(100)])
